@@ -35,14 +35,20 @@ def risk_features(df: DataFrame, as_of: str = AS_OF, time_col: str = "event_time
     })
 
 
-def canonical_categories(cols=CATEGORIES) -> Transformer:
-    """A pipeline stage adding ``<col>_c``: the canonical text of each column."""
-    exprs = ", ".join(f"lower(btrim({c}, ' \\t\\r\\n')) AS {c}_c" for c in cols)
-    return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
+# MLlib names one-hot slots after the values and rejects an empty name, so
+# the canonical empty string is indexed under this stand-in.
+EMPTY_CATEGORY = "(empty)"
+
+
+def model_category(c) -> F.Column:
+    """Canonical text for model features; '' becomes :data:`EMPTY_CATEGORY`."""
+    k = canonical(c)
+    return F.when(k == "", F.lit(EMPTY_CATEGORY)).otherwise(k)
 
 
 def with_canonical(df: DataFrame, cols=CATEGORIES) -> DataFrame:
-    return df.withColumns({f"{c}_c": canonical(c) for c in cols})
+    """Add ``<col>_c``, the model category of each column."""
+    return df.withColumns({f"{c}_c": model_category(c) for c in cols})
 
 
 def indexers(cols=CATEGORIES, handle_invalid: str = "keep") -> list:

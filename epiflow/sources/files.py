@@ -59,10 +59,15 @@ def write_key_counts(counts: DataFrame, path: str, key: str = "key",
 
 
 def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``key<TAB>count`` lines back as ``(key, count)``."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(parts.getItem(0).alias("key"),
-                                        parts.getItem(1).cast("bigint").alias("count"))
+    """Read ``key<TAB>count`` lines back as ``(key, count)``.
+
+    The count follows the last tab, so keys may themselves hold tabs.
+    """
+    pattern = r"^(.*)\t(\d+)$"
+    v = F.col("value")
+    return spark.read.text(path).select(
+        F.regexp_extract(v, pattern, 1).alias("key"),
+        F.regexp_extract(v, pattern, 2).cast("bigint").alias("count"))
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],

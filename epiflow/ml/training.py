@@ -104,19 +104,29 @@ RISK_GRID_DEPTHS = (5, 10, 15)
 RISK_GRID_BINS = (16, 32, 64)
 
 
-def _tune(rows: DataFrame, pipeline: Pipeline, clf, grid_axes: dict, folds: int = 3,
+def _tune(rows: DataFrame, feature_stages: list, clf, grid_axes: dict, folds: int = 3,
           parallelism: int = 4):
-    """Cross-validate a grid by ROC area; refit the best on all of ``rows``."""
+    """Cross-validate a classifier grid by ROC area.
+
+    The feature stages (indexers, encoders, assembler, scaler) are fitted
+    once on ``rows`` and the feature vectors cached, so each of the
+    grid x folds fits only trains the classifier. Returns the grid, the
+    fitted ``CrossValidatorModel`` and the full best pipeline.
+    """
+    prep = Pipeline(stages=feature_stages).fit(rows)
+    feats = prep.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     builder = ParamGridBuilder()
     for param, values in grid_axes.items():
         builder = builder.addGrid(getattr(clf, param), list(values))
     grid = builder.build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC",
                                               rawPredictionCol="rawPrediction")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=clf, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, parallelism=parallelism, seed=SEED)
-    cv_model = cv.fit(rows)
-    return grid, cv_model
+    cv_model = cv.fit(feats)
+    feats.unpersist()
+    best = PipelineModel(stages=list(prep.stages) + [cv_model.bestModel])
+    return grid, cv_model, best
 
 
 def _grid_rows(spark, grid, cv_model, clf, names: dict, test_auc, schema: str) -> DataFrame:
@@ -148,9 +158,7 @@ def tune_risk_model(history: DataFrame, kind: str = "gbt", scaler: str = "standa
         clf = RandomForestClassifier(numTrees=num_trees, seed=SEED, labelCol="label")
         axes = grid_axes or {"maxDepth": RISK_GRID_DEPTHS, "maxBins": RISK_GRID_BINS,
                              "impurity": ("gini", "entropy")}
-    pipeline = Pipeline(stages=risk_stages(scaler) + [clf])
-    grid, cv_model = _tune(train, pipeline, clf, axes, folds)
-    best = cv_model.bestModel
+    grid, cv_model, best = _tune(train, risk_stages(scaler), clf, axes, folds)
     test_auc = holdout_auc(best.transform(test))
     train.unpersist()
     return best, grid, cv_model, clf, test_auc
@@ -190,10 +198,10 @@ def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200)) -> DataFra
     idx_cols = [f"{c}_idx" for c in CATEGORIES]
     assembler = VectorAssembler(inputCols=[f"{c}_num" for c in idx_cols], outputCol="features")
     clf = RandomForestClassifier(seed=SEED, labelCol="label")
-    pipeline = Pipeline(stages=indexers() + [as_plain_numbers(idx_cols), assembler, clf])
     axes = {"maxDepth": RISK_GRID_DEPTHS, "maxBins": RISK_GRID_BINS, "numTrees": trees}
-    grid, cv_model = _tune(train, pipeline, clf, axes)
-    test_auc = holdout_auc(cv_model.bestModel.transform(test))
+    grid, cv_model, best = _tune(train, indexers() + [as_plain_numbers(idx_cols), assembler],
+                                 clf, axes)
+    test_auc = holdout_auc(best.transform(test))
     train.unpersist()
     return _grid_rows(spark, grid, cv_model, clf,
                       {"maxDepth": 0, "maxBins": 0, "numTrees": 0}, test_auc,

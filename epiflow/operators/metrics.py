@@ -102,18 +102,24 @@ def flag_by_threshold(df: DataFrame, group: list[str], score: str, q: float = 0.
                       approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Flag scores strictly above their group's q-th percentile.
 
-    Exact: linear interpolation at position (n - 1) q. Approximate: a
-    Greenwald-Khanna sketch whose answer is one of the scores, with rank
-    error about n / ``accuracy``; its state stays bounded per group.
+    Exact: linear interpolation at position (n - 1) q, found by
+    :func:`epiflow.operators.quantiles.exact_percentile_by` without holding
+    a group's values in one task. Approximate: a Greenwald-Khanna sketch
+    whose answer is one of the scores, with rank error about
+    n / ``accuracy``, in a single aggregate with bounded state.
     """
+    from epiflow.operators.quantiles import exact_percentile_by
+
     if not group:
         out = flag_by_threshold(df.withColumn("__all", F.lit(0)), ["__all"], score, q,
                                 approximate, accuracy)
         return out.drop("__all")
     if approximate:
-        t = F.percentile_approx(_c(score), F.lit(q), F.lit(accuracy))
+        thresholds = df.groupBy(*group).agg(
+            F.percentile_approx(_c(score), F.lit(q), F.lit(accuracy)).cast("double").alias("threshold"))
     else:
-        t = F.percentile(_c(score), F.lit(q))
-    thresholds = df.groupBy(*group).agg(t.cast("double").alias("threshold"))
+        # at most MAX_GROUPS rows, checked when they are computed
+        thresholds = F.broadcast(
+            exact_percentile_by(df, group, score, q).withColumnRenamed("value", "threshold"))
     out = df.join(thresholds, group, "left")
     return out.withColumn("flagged", F.coalesce(_c(score) > F.col("threshold"), F.lit(False)))

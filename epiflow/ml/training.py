@@ -223,16 +223,21 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def fit(data):
-        clf = GBTClassifier(maxIter=20, stepSize=0.1, seed=SEED, labelCol="label",
-                            maxDepth=max_depth, maxBins=max_bins)
+    def fit(data, params):
+        clf = GBTClassifier(seed=SEED, labelCol="label", **params)
         return Pipeline(stages=risk_stages("standard") + [clf]).fit(data)
 
+    params = {"maxIter": 20, "stepSize": 0.1, "maxDepth": max_depth, "maxBins": max_bins}
     current_version, current = registry.load_latest()
     if current is None:
-        current = fit(rows)
+        current = fit(rows, params)
         current_version = registry.publish(current, {"note": "first fit"})
-    candidate = fit(train)
+    else:
+        last = current.stages[-1]
+        # refit with the current model's own tree parameters
+        params = {"maxIter": last.getNumTrees, "stepSize": last.getStepSize(),
+                  "maxDepth": last.getMaxDepth(), "maxBins": last.getMaxBins()}
+    candidate = fit(train, params)
     cur_scored = current.transform(test)
     cand_scored = candidate.transform(test)
     cur_auc, cur_acc = holdout_auc(cur_scored), holdout_accuracy(cur_scored)

@@ -105,6 +105,29 @@ def promotion_decision(spark: SparkSession, data_dir: str, current: str = "v1")
                       "current_accuracy", "candidate_accuracy", promote.alias("promote"))
 
 
+PROMOTION_DECISION_SQL = _LABELLED_SQL + """
+, b AS (SELECT c.model_version AS candidate_version, c.event_id, c.label,
+               v.score AS cur_score, v.prediction AS cur_pred, c.score AS cand_score, c.prediction AS cand_pred
+        FROM ls c JOIN ls v ON v.event_id = c.event_id AND v.model_version = 'v1'
+        WHERE c.model_version <> 'v1'),
+  pc AS (SELECT p.candidate_version,
+                sum(CASE WHEN p.cur_score > n.cur_score THEN 1.0 WHEN p.cur_score = n.cur_score THEN 0.5 ELSE 0 END) AS cur_credit,
+                sum(CASE WHEN p.cand_score > n.cand_score THEN 1.0 WHEN p.cand_score = n.cand_score THEN 0.5 ELSE 0 END) AS cand_credit
+         FROM b p JOIN b n ON p.candidate_version = n.candidate_version AND p.label = 1 AND n.label <> 1
+         GROUP BY 1),
+  s AS (SELECT candidate_version, count(*) AS n,
+               count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label <> 1) AS pairs,
+               avg(CASE WHEN cur_pred = label THEN 1.0 ELSE 0.0 END) AS current_accuracy,
+               avg(CASE WHEN cand_pred = label THEN 1.0 ELSE 0.0 END) AS candidate_accuracy
+        FROM b GROUP BY 1)
+SELECT s.candidate_version, n, cur_credit / nullif(pairs, 0) AS current_auc,
+       cand_credit / nullif(pairs, 0) AS candidate_auc, current_accuracy, candidate_accuracy,
+       coalesce(cand_credit / nullif(pairs, 0) > cur_credit / nullif(pairs, 0)
+                AND candidate_accuracy > current_accuracy, false) AS promote
+FROM s LEFT JOIN pc USING (candidate_version)
+"""
+
+
 def flag_by_percentile(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     s = table(spark, data_dir, "event_scores")
     return metrics.flag_by_threshold(s, ["model_version"], "score", q).select(

@@ -389,6 +389,29 @@ def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(coded, cols)
 
 
+_CODES = ", ".join(f"""
+  {c}_v AS (SELECT {C(c)} AS value, min((event_time IS NULL, event_time, event_id)) AS o
+            FROM event_history GROUP BY 1),
+  {c}_k AS (SELECT value, row_number() OVER (ORDER BY o) - 1 AS code FROM {c}_v WHERE value IS NOT NULL)"""
+                   for c in ("severity", "event_type", "location"))
+CATEGORY_CORRELATION_SQL = f"""
+WITH {_CODES},
+  coded AS (SELECT coalesce(s.code, -1) AS severity, coalesce(t.code, -1) AS event_type,
+                   coalesce(l.code, -1) AS location
+            FROM event_history h
+            LEFT JOIN severity_k s ON s.value = {C('h.severity')}
+            LEFT JOIN event_type_k t ON t.value = {C('h.event_type')}
+            LEFT JOIN location_k l ON l.value = {C('h.location')}),
+  m AS (""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS row_col, '{b}' AS col_col, "
+    f"CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 THEN "
+    + ("1.0" if a == b else f"covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b}))")
+    + " END AS corr FROM coded"
+    for a in ("severity", "event_type", "location") for b in ("severity", "event_type", "location")) + """)
+SELECT * FROM m
+"""
+
+
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _history(spark, data_dir).where(F.col("is_anomaly").isNotNull()
                                         & F.col("event_time").isNotNull())

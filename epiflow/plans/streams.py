@@ -182,3 +182,42 @@ SELECT date_trunc('hour', event_time) AS window_start,
        count(DISTINCT {C('location')}) AS n_locations
 FROM e WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+# Routing in DuckDB: accepted records (an object whose type and severity
+# fields are absent or strings) and the one topic each is sent to.
+def _json_type_sql(pascal: str, snake: str) -> str:
+    v = "CASE WHEN coalesce(json_valid(value), false) THEN value ELSE '{}' END"
+    pick = (f"CASE WHEN json_type({v}, '$.{pascal}') IS NOT NULL THEN '$.{pascal}' "
+            f"ELSE '$.{snake}' END")
+    return f"json_type({v}, {pick})"
+
+
+INGEST_ROUTED_EVENTS_SQL = _DECODED_SQL + f"""
+, a AS (
+  SELECT e.*, lower(coalesce(event_type, 'other')) AS t, lower(coalesce(severity, 'low')) AS s
+  FROM e
+  WHERE coalesce({_json_type_sql('EventType', 'event_type')}, 'VARCHAR') = 'VARCHAR'
+    AND coalesce({_json_type_sql('Severity', 'severity')}, 'VARCHAR') = 'VARCHAR')
+SELECT msg_id,
+       CASE WHEN t IN ('hospital_admission', 'emergency_incident', 'vaccination', 'low', 'medium', 'high') THEN t
+            WHEN t = 'other' THEN 'general_events'
+            WHEN s IN ('low', 'medium', 'high') THEN s ELSE 'general_events' END AS topic,
+       event_type, event_time, location, severity, details
+FROM a
+"""
+
+# Sliding windows replayed in one micro-batch: every group whose window
+# ends at least the watermark delay before the latest event time, with all
+# of its rows.
+WINDOWED_RISK_COUNTS_SQL = _DECODED_SQL + """
+, t AS (SELECT * FROM e WHERE event_time IS NOT NULL),
+  w AS (SELECT to_timestamp(floor(epoch(event_time) / 30) * 30) AS s1, * FROM t),
+  x AS (SELECT s1 AS window_start, event_type, location, severity FROM w
+        UNION ALL SELECT s1 - INTERVAL 30 SECOND, event_type, location, severity FROM w)
+SELECT timezone('UTC', window_start) AS window_start,
+       timezone('UTC', window_start) + INTERVAL 60 SECOND AS window_end,
+       event_type, location, severity, count(*) AS count
+FROM x GROUP BY 1, 2, 3, 4, 5
+HAVING timezone('UTC', window_start) + INTERVAL 60 SECOND
+       <= (SELECT max(event_time) FROM t) - INTERVAL 60 SECOND
+"""

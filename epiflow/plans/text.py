@@ -32,6 +32,15 @@ def line_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.word_count(table(spark, data_dir, "event_lines"))
 
 
+# Unicode white space (and the ASCII separators 0x1C-0x1F), in RE2 syntax.
+LINE_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(line, '[\p{Z}\t\n\x{0B}\x{0C}\r\x{85}\x{1C}-\x{1F}]+')) AS word
+      FROM event_lines)
+WHERE word <> '' GROUP BY 1
+"""
+
+
 def normalize_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.normalize_stored_events(table(spark, data_dir, "stored_events"))
 

@@ -33,6 +33,7 @@ from epiflow.ml.registry import ModelRegistry
 from epiflow.operators.encode import dummy_columns
 from epiflow.operators.gaps import forward_gaps
 from epiflow.operators.metrics import auc_by, confusion_by, error_metrics_by
+from epiflow.operators.partitioning import spread
 from epiflow.operators.vocab import distinct_values
 
 SEED = 42
@@ -75,7 +76,7 @@ def anomaly_forest_pipeline(max_bins: int = 32) -> Pipeline:
 
 
 def anomaly_rows(history: DataFrame) -> DataFrame:
-    rows = history.where(F.col("is_anomaly").isNotNull())
+    rows = spread(history.where(F.col("is_anomaly").isNotNull()))
     return with_canonical(rows).withColumn("label", F.col("is_anomaly").cast("double"))
 
 
@@ -105,7 +106,7 @@ RISK_GRID_BINS = (16, 32, 64)
 
 
 def _tune(rows: DataFrame, feature_stages: list, clf, grid_axes: dict, folds: int = 3,
-          parallelism: int = 4):
+          parallelism: int | None = None):
     """Cross-validate a classifier grid by ROC area.
 
     The feature stages (indexers, encoders, assembler, scaler) are fitted
@@ -121,8 +122,11 @@ def _tune(rows: DataFrame, feature_stages: list, clf, grid_axes: dict, folds: in
     grid = builder.build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC",
                                               rawPredictionCol="rawPrediction")
+    # grid points are fitted concurrently: deep trees issue one small job
+    # per level, so overlapping fits keeps the executors busy
+    par = parallelism or min(8, len(grid))
     cv = CrossValidator(estimator=clf, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, parallelism=parallelism, seed=SEED)
+                        numFolds=folds, parallelism=par, seed=SEED)
     cv_model = cv.fit(feats)
     feats.unpersist()
     best = PipelineModel(stages=list(prep.stages) + [cv_model.bestModel])
@@ -148,7 +152,7 @@ def tune_risk_model(history: DataFrame, kind: str = "gbt", scaler: str = "standa
     Returns ``(best PipelineModel, grid DataFrame, test_auc)``.
     """
     spark = history.sparkSession
-    rows = risk_training_rows(history, as_of)
+    rows = spread(risk_training_rows(history, as_of))
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     if kind == "gbt":
@@ -219,7 +223,7 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
     whole labelled history is published as the current one.
     """
     spark = history.sparkSession
-    rows = risk_training_rows(history, as_of)
+    rows = spread(risk_training_rows(history, as_of))
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -235,7 +239,7 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
     else:
         last = current.stages[-1]
         # refit with the current model's own tree parameters
-        params = {"maxIter": last.getNumTrees, "stepSize": last.getStepSize(),
+        params = {"maxIter": last.getMaxIter(), "stepSize": last.getStepSize(),
                   "maxDepth": last.getMaxDepth(), "maxBins": last.getMaxBins()}
     candidate = fit(train, params)
     cur_scored = current.transform(test)
@@ -259,8 +263,8 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
 def train_risk_mlp(history: DataFrame) -> DataFrame:
     """Feed-forward network (layers 4, 10, 5, 2) on three indexes and month."""
     spark = history.sparkSession
-    rows = (with_canonical(history.where(F.col("is_anomaly").isNotNull()
-                                         & F.col("event_time").isNotNull()))
+    rows = (with_canonical(spread(history.where(F.col("is_anomaly").isNotNull()
+                                                & F.col("event_time").isNotNull())))
             .withColumn("label", F.col("is_anomaly").cast("double"))
             .withColumn("month", F.month("event_time").cast("double")))
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
@@ -277,7 +281,7 @@ def train_risk_mlp(history: DataFrame) -> DataFrame:
 def cluster_events(history: DataFrame, k: int = 2) -> DataFrame:
     """k-means over the three category indexes; sizes and silhouette."""
     spark = history.sparkSession
-    rows = with_canonical(history)
+    rows = with_canonical(spread(history))
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCol="features")
     km = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=indexers() + [assembler, km]).fit(rows)
@@ -326,6 +330,7 @@ def train_seasonal_boosting(history: DataFrame, max_iter: int = 100) -> DataFram
     """
     spark = history.sparkSession
     rows, feats = seasonal_rows(history)
+    rows = spread(rows)
     train, val, test = rows.randomSplit([0.75, 0.15, 0.10], seed=530)
     fit_rows = (train.withColumn("is_val", F.lit(False))
                 .unionByName(val.withColumn("is_val", F.lit(True))))
@@ -357,7 +362,7 @@ def train_neural_best_f1(history: DataFrame, candidates=(10, 50, 100, 200),
     Split 75/15/10 (seed 530).
     """
     spark = history.sparkSession
-    base = history.where(F.col("is_anomaly").isNotNull()).withColumns({
+    base = spread(history.where(F.col("is_anomaly").isNotNull())).withColumns({
         "sev": severity_score("severity", base=0).cast("double"),
         "label": F.col("is_anomaly").cast("double"),
         "type_key": F.col("event_type"), "loc_key": F.col("location")})
@@ -404,7 +409,7 @@ def reconstruction_scores(history: DataFrame, k: int = 4) -> DataFrame:
     projection onto the top ``k`` components of the centred vector ``x``,
     the error is ``(|x|^2 - |z|^2) / d``, clipped at 0.
     """
-    rows = history.where(F.col("event_time").isNotNull()).withColumns({
+    rows = spread(history.where(F.col("event_time").isNotNull())).withColumns({
         "hour_f": F.hour("event_time").cast("double"),
         "dom_f": F.dayofmonth("event_time").cast("double"),
         "month_f": F.month("event_time").cast("double"),
@@ -422,9 +427,15 @@ def reconstruction_scores(history: DataFrame, k: int = 4) -> DataFrame:
         VectorAssembler(inputCols=["cal_z", "dum_c"], outputCol="x"),
         PCA(k=k, inputCol="x", outputCol="z"),
     ]
+    rows = rows.select("event_id", "hour_f", "dom_f", "month_f", "year_f", *dummies).persist(
+        StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=stages).fit(rows)
     out = model.transform(rows)
     sq = lambda c: F.aggregate(F.transform(vector_to_array(F.col(c)), lambda v: v * v),
                                F.lit(0.0), lambda a, b: a + b)
     score = F.greatest(F.lit(0.0), (sq("x") - sq("z")) / F.lit(float(d)))
-    return out.select("event_id", score.alias("score"))
+    # written once to the checkpoint folder: later passes (threshold search,
+    # flags) read the scores instead of refitting the features
+    scores = out.select("event_id", score.alias("score")).checkpoint(eager=True)
+    rows.unpersist()
+    return scores

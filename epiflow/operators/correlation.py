@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,33 @@ def correlations_with(df: DataFrame, features: list[str], target: str) -> DataFr
     cells = [F.struct(F.lit(f).alias("feature"), F.col(f"f{i}").alias("corr"))
              for i, f in enumerate(features)]
     return one.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+
+
+def indicator_correlations(df: DataFrame, keys: dict[str, Column], target: str) -> DataFrame:
+    """Correlation of every 0/1 indicator ``key == value`` with a 0/1 target.
+
+    For each key expression (e.g. canonical location) and each of its
+    non-null values, the indicator is 1 on rows with that value and 0
+    elsewhere (null included). Pearson's r of two 0/1 columns follows from
+    four counts -- rows n, indicator ones a, target ones b and joint ones
+    c -- as ``(n c - a b) / sqrt((n a - a^2)(n b - b^2))``, null when either
+    column is constant. The counts come from one grouped aggregate over
+    ``(key, value)``, so any number of values costs one shuffle of one row
+    per value and task. The numerator and the products are exact decimals.
+    Returns ``(key, value, corr)``.
+    """
+    y = F.col(target).cast("long")
+    pairs = df.select(y.alias("__y"), F.explode(F.array(*[
+        F.struct(F.lit(k).alias("key"), e.cast("string").alias("value")) for k, e in keys.items()
+    ])).alias("kv")).select("kv.key", "kv.value", "__y")
+    per = pairs.groupBy("key", "value").agg(F.count(F.lit(1)).alias("a"),
+                                            F.sum("__y").alias("c"))
+    w = Window.partitionBy("key")
+    per = per.withColumn("n", F.sum("a").over(w)).withColumn("b", F.sum("c").over(w))
+    dec = lambda c: F.col(c).cast("decimal(38,0)")
+    num = dec("n") * dec("c") - dec("a") * dec("b")
+    va = dec("n") * dec("a") - dec("a") * dec("a")
+    vb = dec("n") * dec("b") - dec("b") * dec("b")
+    r = num.cast("double") / F.sqrt(va.cast("double") * vb.cast("double"))
+    corr = F.when((va > 0) & (vb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return per.where(F.col("value").isNotNull()).select("key", "value", corr.alias("corr"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import canonical
-from epiflow.operators.vocab import distinct_values
+from epiflow.operators.vocab import vocabularies
 
 CATEGORY_COLUMNS = ("event_type", "location", "severity")
 
@@ -80,12 +80,12 @@ def dummy_columns(df: DataFrame, cols=CATEGORY_COLUMNS, vocab: dict | None = Non
     """
     vocab = dict(vocab or {})
     out_cols = list(keep) if keep is not None else list(df.columns)
+    missing = {c: canonical(c) for c in cols if c not in vocab}
+    if missing:
+        vocab.update(vocabularies(df, missing))
     exprs = []
     for c in cols:
-        values = vocab.get(c)
-        if values is None:
-            values = distinct_values(df, canonical(c))
-            vocab[c] = values
+        values = vocab[c]
         p = (prefix or {}).get(c, c)
         k = canonical(c)
         exprs += [F.coalesce((k == F.lit(v)).cast("int"), F.lit(0)).alias(f"{p}_{v}")

@@ -25,3 +25,20 @@ def distinct_values(df: DataFrame, col: str | Column, max_values: int = MAX_VALU
     if len(rows) > max_values:
         raise ValueError(f"more than {max_values} distinct values; pass them explicitly")
     return [r["v"] for r in rows]
+
+
+def vocabularies(df: DataFrame, cols: dict[str, Column], max_values: int = MAX_VALUES) -> dict[str, list]:
+    """Sorted distinct non-null values of several columns in one pass."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("k"), expr.cast("string").alias("v"))
+        for name, expr in cols.items()])).alias("p")).select("p.k", "p.v")
+    rows = (pairs.where(F.col("v").isNotNull()).distinct()
+            .limit(max_values * len(cols) + 1).collect())
+    out = {name: [] for name in cols}
+    for r in rows:
+        out[r["k"]].append(r["v"])
+    for name, values in out.items():
+        if len(values) > max_values:
+            raise ValueError(f"more than {max_values} distinct values in {name}")
+        values.sort()
+    return out

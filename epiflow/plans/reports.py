@@ -9,7 +9,9 @@ from epiflow.functions import (
     calendar_columns, canonical, days_until, epoch_seconds, seasonal_bumps, severity_score,
 )
 from epiflow.operators import encode, outbreaks, reports
-from epiflow.operators.correlation import correlation_matrix, correlations_with
+from epiflow.operators.correlation import (
+    correlation_matrix, correlations_with, indicator_correlations,
+)
 from epiflow.operators.vocab import distinct_values
 from epiflow.plans.common import canon_sql, date_sql, table, utc_sql
 
@@ -413,21 +415,26 @@ SELECT * FROM m
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each engineered feature with the anomaly label.
+
+    Numeric features share one aggregate of pairwise moments; the type_<v>
+    and loc_<v> indicators come from per-value counts (see
+    :func:`indicator_correlations`), so the number of categories does not
+    widen the aggregate.
+    """
     h = _history(spark, data_dir).where(F.col("is_anomaly").isNotNull()
                                         & F.col("event_time").isNotNull())
-    types = distinct_values(h, canonical("event_type"))
-    locs = distinct_values(h, canonical("location"))
-    t, loc = canonical("event_type"), canonical("location")
-    feats = {
+    numeric = {
         "severity_score": severity_score("severity", base=0),
         "hour": F.hour("event_time"), "day_of_week": F.dayofweek("event_time"),
         "month": F.month("event_time"), "day_of_year": F.dayofyear("event_time"),
-        **{f"type_{v}": F.coalesce((t == F.lit(v)).cast("int"), F.lit(0)) for v in types},
-        **{f"loc_{v}": F.coalesce((loc == F.lit(v)).cast("int"), F.lit(0)) for v in locs},
     }
-    wide = h.select(*[e.alias(k) for k, e in feats.items()], "is_anomaly")
-    corr = correlations_with(wide, [*feats.keys(), "is_anomaly"], "is_anomaly")
-    return reports.rank_rows(corr, F.desc_nulls_last("corr"), F.asc("feature"))
+    wide = h.select(*[e.alias(k) for k, e in numeric.items()], "is_anomaly")
+    num = correlations_with(wide, [*numeric.keys(), "is_anomaly"], "is_anomaly")
+    ind = indicator_correlations(h, {"type": canonical("event_type"),
+                                     "loc": canonical("location")}, "is_anomaly")
+    ind = ind.select(F.concat_ws("_", "key", "value").alias("feature"), "corr")
+    return reports.rank_rows(num.unionByName(ind), F.desc_nulls_last("corr"), F.asc("feature"))
 
 
 # ------------------------------------------------------------ per-event features

@@ -97,3 +97,19 @@ def risk_training_rows(history: DataFrame, as_of: str = AS_OF) -> DataFrame:
 def risk_scoring_rows(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Events to score: risk features and canonical categories, no label."""
     return with_canonical(risk_features(events, as_of))
+
+
+def risk_pipeline(scaler: str | None = "standard", model: str = "gbt",
+                  handle_invalid: str = "keep", **params):
+    """The risk model as one MLlib pipeline: three indexers, three encoders,
+    the assembler, the scaler and a boosted-tree (20 iterations, step 0.1)
+    or 100-tree forest classifier -- nine stages."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
+    if model == "gbt":
+        clf = GBTClassifier(labelCol="label", seed=42,
+                            **{"maxIter": 20, "stepSize": 0.1, **params})
+    else:
+        clf = RandomForestClassifier(labelCol="label", seed=42, **{"numTrees": 100, **params})
+    return Pipeline(stages=risk_stages(scaler, handle_invalid) + [clf])

@@ -22,7 +22,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epiflow.functions import MONTH_NAMES, canonical, seasonal_bumps, severity_score
 from epiflow.ml.features import (
@@ -34,7 +33,6 @@ from epiflow.operators.encode import dummy_columns
 from epiflow.operators.gaps import forward_gaps
 from epiflow.operators.metrics import auc_by, confusion_by, error_metrics_by
 from epiflow.operators.partitioning import spread
-from epiflow.operators.vocab import distinct_values
 
 SEED = 42
 

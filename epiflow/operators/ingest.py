@@ -139,6 +139,19 @@ def typed_events(msgs: DataFrame, keep=("msg_id",)) -> DataFrame:
     return dec.where("is_object").select(*event_columns(dec, keep=keep))
 
 
+def parse_events(raw: DataFrame, labelled: bool = False, keep=("msg_id",)) -> DataFrame:
+    """JSON records to the five event columns, plus ``is_anomaly`` when
+    ``labelled`` (from ``Is_Anomaly`` or ``is_anomaly``; a number, else null)."""
+    dec = decode_messages(raw)
+    cols = event_columns(dec, keep=keep)
+    if labelled:
+        v = F.try_parse_json(F.col("value"))
+        lab = F.coalesce(F.try_variant_get(v, "$.Is_Anomaly", "int"),
+                         F.try_variant_get(v, "$.is_anomaly", "int"))
+        cols.append(lab.alias("is_anomaly"))
+    return dec.where("is_object").select(*cols)
+
+
 def normalize_stored_events(stored: DataFrame) -> DataFrame:
     """Canonical category text and a parsed time for stored rows."""
     return stored.select(

@@ -44,6 +44,24 @@ def rank_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def order_by_category(counts: DataFrame, col: str, order, name: str = "rank") -> DataFrame:
+    """Rank rows in a given category order (e.g. severities, weekdays);
+    values outside the order follow it, ascending, then null."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
+    known = F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1))
+    return rank_rows(counts, known, F.asc_nulls_last(col), name=name)
+
+
+def filter_anomalies(df: DataFrame, label: str = "is_anomaly") -> DataFrame:
+    """Rows labelled as anomalies (label = 1)."""
+    return df.where(F.col(label) == 1)
+
+
+def select_training_columns(df: DataFrame, features, label: str = "is_anomaly") -> DataFrame:
+    """Keep the feature columns and the label; time and free text go."""
+    return df.select(*features, label)
+
+
 # ---------------------------------------------------------------- single keys
 
 def event_type_distribution(df: DataFrame) -> DataFrame:

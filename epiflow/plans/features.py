@@ -7,9 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.ml.features import TIME_FEATURES, indexers, one_hot, risk_stages, risk_training_rows
+from epiflow.ml.features import TIME_FEATURES, risk_stages, risk_training_rows
 from epiflow.ml.features import risk_features as add_risk_features
-from epiflow.ml.features import with_canonical
 from epiflow.operators import encode
 from epiflow.operators.gaps import forward_gaps, gap_stats
 from epiflow.plans.common import canon_sql, date_sql, table, utc_sql

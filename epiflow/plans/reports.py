@@ -12,7 +12,6 @@ from epiflow.operators import encode, outbreaks, reports
 from epiflow.operators.correlation import (
     correlation_matrix, correlations_with, indicator_correlations,
 )
-from epiflow.operators.vocab import distinct_values
 from epiflow.plans.common import canon_sql, date_sql, table, utc_sql
 
 C = canon_sql

@@ -77,6 +77,3 @@ def write_event_store(df: DataFrame, path: str | None = None, *, batch_id: int =
     (out.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("append").jdbc(url, table, properties=props))
 
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -69,3 +69,19 @@ def test_typed_events_keep_text_and_null_non_strings(spark):
     assert r["event_type"] == " Vaccination " and r["location"] is None
     assert r["severity"] == "HIGH" and r["details"] is None
     assert r["event_time"].isoformat() == "2024-02-01T10:00:00"
+
+
+def test_parse_events_with_label(spark):
+    values = [json.dumps({"EventType": "a", "Timestamp": "2021-07-21T12:34:56", "Is_Anomaly": 1}),
+              json.dumps({"EventType": "b", "is_anomaly": "x"}), "nope"]
+    rows = {r["msg_id"]: r for r in ingest.parse_events(_msgs(spark, values), labelled=True).collect()}
+    assert rows[0]["is_anomaly"] == 1 and rows[1]["is_anomaly"] is None and 2 not in rows
+
+
+def test_category_order(spark):
+    from epiflow.operators.reports import order_by_category
+    df = spark.createDataFrame([("high", 1), ("zzz", 2), (None, 3), ("low", 4), ("aaa", 5)],
+                               "severity string, count bigint")
+    got = [r["severity"] for r in order_by_category(df, "severity", ["low", "medium", "high"])
+           .orderBy("rank").collect()]
+    assert got == ["low", "high", "aaa", "zzz", None]

@@ -6,7 +6,6 @@ import os
 import random
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from epiflow.ml.registry import ModelRegistry
 from epiflow.ml.training import train_anomaly_forest
@@ -47,3 +46,20 @@ def test_registry_versions(spark, scratch):
     assert reg.publish(model) == "v2"
     v, loaded = reg.load_latest()
     assert v == "v2" and loaded is reg.load_latest()[1]
+
+
+def test_risk_pipeline_has_nine_stages():
+    from epiflow.ml.features import risk_pipeline
+    assert len(risk_pipeline().getStages()) == 9
+    assert len(risk_pipeline("minmax", "forest").getStages()) == 9
+
+
+def test_risk_features_shape(spark):
+    from epiflow.ml.features import risk_features
+    df = spark.createDataFrame([(dt.datetime(2023, 5, 1, 10, 0, 0),), (dt.datetime(2023, 5, 2, 11, 0, 0),)],
+                               "event_time timestamp")
+    out = risk_features(df, "2026-01-01")
+    assert {"days_since_event", "hour", "day_of_week", "month", "event_epoch"} <= set(out.columns)
+    assert dict(out.dtypes)["event_epoch"] == "bigint"
+    r = out.orderBy("event_time").collect()[0]
+    assert r["days_since_event"] == 976 and r["hour"] == 10 and r["event_epoch"] == 1682935200

@@ -33,6 +33,7 @@ from epiflow.operators.encode import dummy_columns
 from epiflow.operators.gaps import forward_gaps
 from epiflow.operators.metrics import auc_by, confusion_by, error_metrics_by
 from epiflow.operators.partitioning import spread
+from epiflow.session import work_root
 
 SEED = 42
 
@@ -407,6 +408,7 @@ def reconstruction_scores(history: DataFrame, k: int = 4) -> DataFrame:
     projection onto the top ``k`` components of the centred vector ``x``,
     the error is ``(|x|^2 - |z|^2) / d``, clipped at 0.
     """
+    work_root(history.sparkSession)  # makes sure checkpoint() has a folder
     rows = spread(history.where(F.col("event_time").isNotNull())).withColumns({
         "hour_f": F.hour("event_time").cast("double"),
         "dom_f": F.dayofmonth("event_time").cast("double"),

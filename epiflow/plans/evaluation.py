@@ -25,6 +25,7 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area (ties half) and accuracy of each model version on its labelled events."""
     ls = labelled_scores(spark, data_dir)
     auc = metrics.auc_by(ls, ["model_version"], "score", "label")
     acc = metrics.accuracy_by(ls, ["model_version"], "prediction", "label")
@@ -49,6 +50,7 @@ FROM ls GROUP BY model_version
 
 
 def classification_report_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1 and rates of the anomaly class per version."""
     return metrics.confusion_by(labelled_scores(spark, data_dir), ["model_version"],
                                 "prediction", "label")
 
@@ -69,6 +71,7 @@ FROM c
 
 
 def error_metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, MSE and R squared of each version's hard predictions."""
     return metrics.error_metrics_by(labelled_scores(spark, data_dir), ["model_version"],
                                     "prediction", "label")
 
@@ -129,6 +132,7 @@ FROM s LEFT JOIN pc USING (candidate_version)
 
 
 def flag_by_percentile(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
+    """Scores strictly above their version's exact interpolated q-th percentile."""
     s = table(spark, data_dir, "event_scores")
     return metrics.flag_by_threshold(s, ["model_version"], "score", q).select(
         "score_id", "model_version", "score", "threshold", "flagged")
@@ -142,17 +146,20 @@ USING (model_version)
 
 
 def approx_percentile_flags(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
+    """Scores above their version's approximate q-th percentile (bounded state)."""
     s = table(spark, data_dir, "event_scores")
     return metrics.flag_by_threshold(s, ["model_version"], "score", q, approximate=True).select(
         "score_id", "model_version", "score", "threshold", "flagged")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history row's random part, train (80%) or test (20%), seed 42."""
     h = table(spark, data_dir, "event_history")
     return splits.assign_parts(h, (0.8, 0.2), ("train", "test"), seed=42).select("event_id", "part")
 
 
 def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history row's random part, train 75%, val 15% or test 10%, seed 530."""
     h = table(spark, data_dir, "event_history")
     return splits.assign_parts(h, (0.75, 0.15, 0.10), ("train", "val", "test"),
                                seed=530).select("event_id", "part")
@@ -160,4 +167,5 @@ def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_events(spark: SparkSession, data_dir: str, fraction: float = 1.0,
                   seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of the history rows (every row at fraction 1.0)."""
     return splits.sample_events(table(spark, data_dir, "event_history"), fraction, seed)

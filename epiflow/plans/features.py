@@ -23,6 +23,7 @@ def _history(spark, data_dir):
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency index of every canonical type, location and severity value; null takes the last slot."""
     return encode.index_categories(_history(spark, data_dir))
 
 
@@ -64,6 +65,7 @@ def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-appearance codes of every canonical severity, type and location value; null is -1."""
     return encode.factorize(_history(spark, data_dir))
 
 
@@ -78,6 +80,7 @@ FACTORIZE_CATEGORIES_SQL = " UNION ALL ".join(f"""
 
 
 def dummy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 column per canonical value of type, location and severity, no level dropped."""
     h = _history(spark, data_dir)
     return encode.dummy_columns(h, keep=["event_id"])
 
@@ -165,6 +168,7 @@ SELECT event_id, event_time, location, event_type, CAST(coalesce(gap, 0) AS BIGI
 
 
 def event_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and type with a next event: gap count, mean and median seconds."""
     path = job_dir(spark, "time_to_next_event", data_dir)
     h = _history(spark, data_dir)
     return gap_stats(materialize(spark, path, lambda: forward_gaps(h)))

@@ -24,6 +24,7 @@ def _history(spark, data_dir):
 # ------------------------------------------------------------ distributions
 
 def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage of all rows per canonical event type (null is a group)."""
     return reports.event_type_distribution(_history(spark, data_dir))
 
 
@@ -35,6 +36,7 @@ FROM event_history GROUP BY 1
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per canonical location, ranked busiest first (ties by name, null last)."""
     return reports.location_counts(_history(spark, data_dir))
 
 
@@ -45,6 +47,7 @@ FROM (SELECT {C('location')} AS location, count(*) AS count FROM event_history G
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per canonical severity, ranked low, medium, high, then other values, then null."""
     return reports.severity_distribution(_history(spark, data_dir))
 
 
@@ -57,6 +60,7 @@ FROM (SELECT {C('severity')} AS severity, count(*) AS count FROM event_history G
 
 
 def anomaly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows and their percentage per class: Non-Anomaly (0) and Anomaly."""
     return reports.anomaly_distribution(_history(spark, data_dir))
 
 
@@ -72,6 +76,7 @@ def _pair_sql(a, b):
 
 
 def type_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per canonical (event type, severity) pair that occurs."""
     return reports.type_severity_counts(_history(spark, data_dir))
 
 
@@ -79,6 +84,7 @@ TYPE_SEVERITY_COUNTS_SQL = _pair_sql("event_type", "severity")
 
 
 def type_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per canonical (event type, location) pair that occurs."""
     return reports.type_location_counts(_history(spark, data_dir))
 
 
@@ -86,6 +92,7 @@ TYPE_LOCATION_COUNTS_SQL = _pair_sql("event_type", "location")
 
 
 def location_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per canonical (location, severity) pair that occurs."""
     return reports.location_severity_counts(_history(spark, data_dir))
 
 
@@ -95,6 +102,7 @@ LOCATION_SEVERITY_COUNTS_SQL = _pair_sql("location", "severity")
 # ------------------------------------------------------------ matrices
 
 def type_severity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event type by severity count matrix (low, medium, high); empty cells null."""
     return reports.type_severity_pivot(_history(spark, data_dir))
 
 
@@ -108,10 +116,12 @@ FROM event_history GROUP BY 1
 
 
 def type_location_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event type by location count matrix, one column per canonical location; empty cells null."""
     return reports.type_location_pivot(_history(spark, data_dir))
 
 
 def location_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense location x event type counts in long form, 0 for pairs that never occur."""
     return reports.location_type_crosstab(_history(spark, data_dir))
 
 
@@ -127,6 +137,7 @@ LOCATION_TYPE_CROSSTAB_SQL = _PAIRS_SQL + "SELECT location, event_type, CAST(cou
 
 
 def location_type_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each event type within each location (dense; shares of a location sum to 1)."""
     return reports.location_type_proportions(_history(spark, data_dir))
 
 
@@ -136,6 +147,7 @@ SELECT location, event_type, count / sum(count) OVER (PARTITION BY location) AS
 
 
 def top_locations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n busiest canonical locations with their rank."""
     return reports.top_locations(_history(spark, data_dir), n)
 
 
@@ -150,6 +162,7 @@ QUALIFY rank <= 10
 # ------------------------------------------------------------ trends and calendar
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC date (null times form one group)."""
     return reports.daily_counts(_history(spark, data_dir))
 
 
@@ -157,6 +170,7 @@ DAILY_COUNTS_SQL = f"SELECT {date_sql('event_time')} AS date, count(*) AS count
 
 
 def daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC date and canonical event type."""
     return reports.daily_type_counts(_history(spark, data_dir))
 
 
@@ -165,6 +179,7 @@ DAILY_TYPE_COUNTS_SQL = (f"SELECT {date_sql('event_time')} AS date, {C('event_ty
 
 
 def daily_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense date x event type counts in long form, for stacked area charts."""
     return reports.daily_type_matrix(_history(spark, data_dir))
 
 
@@ -179,6 +194,7 @@ FROM d CROSS JOIN t LEFT JOIN c ON c.date = d.date AND c.event_type = t.event_ty
 
 
 def monthly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per calendar month (first day) and canonical event type."""
     return reports.monthly_type_counts(_history(spark, data_dir))
 
 
@@ -188,6 +204,7 @@ MONTHLY_TYPE_COUNTS_SQL = (f"SELECT CAST(date_trunc('month', {date_sql('event_ti
 
 
 def severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC date and canonical severity."""
     return reports.severity_trend(_history(spark, data_dir))
 
 
@@ -196,6 +213,7 @@ SEVERITY_TREND_SQL = (f"SELECT {date_sql('event_time')} AS date, {C('severity')}
 
 
 def hour_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC hour of day."""
     return reports.calendar_counts(_history(spark, data_dir), "hour")
 
 
@@ -204,6 +222,7 @@ HOUR_OF_DAY_COUNTS_SQL = (f"SELECT CAST(hour({utc_sql('event_time')}) AS INTEGER
 
 
 def day_of_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per weekday number, Sunday = 1."""
     return reports.calendar_counts(_history(spark, data_dir), "day_of_week")
 
 
@@ -212,6 +231,7 @@ DAY_OF_WEEK_COUNTS_SQL = (f"SELECT CAST(dayofweek({utc_sql('event_time')}) + 1 A
 
 
 def weekday_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per English weekday name, ranked Monday first."""
     return reports.weekday_name_counts(_history(spark, data_dir))
 
 
@@ -223,6 +243,7 @@ FROM event_history WHERE event_time IS NOT NULL GROUP BY 1, 3
 
 
 def month_of_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per month number, years pooled."""
     return reports.calendar_counts(_history(spark, data_dir), "month")
 
 
@@ -231,6 +252,7 @@ MONTH_OF_YEAR_COUNTS_SQL = (f"SELECT CAST(month({utc_sql('event_time')}) AS INTE
 
 
 def yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per calendar year."""
     return reports.calendar_counts(_history(spark, data_dir), "year")
 
 
@@ -239,6 +261,7 @@ YEARLY_COUNTS_SQL = (f"SELECT CAST(year({utc_sql('event_time')}) AS INTEGER) AS
 
 
 def avg_severity_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean severity (low 1, medium 2, high 3) per canonical location, over scored rows."""
     return reports.avg_severity_by_location(_history(spark, data_dir))
 
 
@@ -252,6 +275,7 @@ FROM event_history GROUP BY 1
 
 
 def daily_volume_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type, box-plot statistics of its daily counts: quartiles, whiskers, outlier days."""
     return reports.daily_volume_box_stats(_history(spark, data_dir))
 
 
@@ -270,6 +294,7 @@ FROM d JOIN q USING (event_type) GROUP BY q.event_type, q.n_days, q.q1, q.median
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column: non-null count, distinct count, most frequent value and its frequency."""
     return reports.profile_columns(_history(spark, data_dir))
 
 
@@ -288,6 +313,7 @@ FROM v GROUP BY 1
 
 
 def preview_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n events in time order (null times last, ties by id), with rank."""
     return reports.preview(_history(spark, data_dir), n)
 
 
@@ -301,6 +327,7 @@ FROM event_history QUALIFY rank <= 5
 # ------------------------------------------------------------ outbreaks
 
 def location_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, anomalies and anomaly rate per canonical location, ranked by rate."""
     return outbreaks.location_anomaly_rates(_history(spark, data_dir))
 
 
@@ -315,6 +342,7 @@ FROM (SELECT {C('location')} AS location, count(*) AS n_events,
 
 
 def monthly_top_outbreak_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the three locations with the most anomalies."""
     return outbreaks.monthly_top_locations(_history(spark, data_dir), 3)
 
 
@@ -330,6 +358,7 @@ QUALIFY rank <= 3
 
 
 def combined_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and stored events as one bag of rows, by column name, tagged with their source."""
     return outbreaks.combine_events(_history(spark, data_dir),
                                     table(spark, data_dir, "stored_events"))
 
@@ -346,6 +375,7 @@ FROM stored_events
 
 
 def past_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous events per UTC date and canonical location over history plus the store."""
     combined = outbreaks.combine_events(_history(spark, data_dir),
                                         table(spark, data_dir, "stored_events"))
     return outbreaks.past_outbreaks(combined)
@@ -358,6 +388,7 @@ FROM event_history WHERE is_anomaly = 1 GROUP BY 1, 2
 
 
 def predicted_outbreak_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored and flagged risk predictions per canonical location and severity."""
     return outbreaks.predicted_outbreak_counts(table(spark, data_dir, "predicted_outbreaks"))
 
 
@@ -369,6 +400,7 @@ FROM predicted_outbreaks GROUP BY 1, 2
 
 
 def predicted_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored and flagged anomaly predictions per canonical location and event type."""
     return outbreaks.predicted_anomaly_counts(table(spark, data_dir, "predicted_anomalies"))
 
 
@@ -382,6 +414,7 @@ FROM predicted_anomalies GROUP BY 1, 2
 # ------------------------------------------------------------ correlations
 
 def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of severity, type and location coded by first appearance (null -1)."""
     h = _history(spark, data_dir)
     cols = ["severity", "event_type", "location"]
     vocab = encode.factorize(h, cols)
@@ -439,6 +472,7 @@ def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ per-event features
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of each event's UTC time: date, hour, weekday, day name, day, day of year, month, year."""
     h = _history(spark, data_dir)
     parts = calendar_columns("event_time")
     return h.select("event_id", *[e.alias(k) for k, e in parts.items()])
@@ -457,6 +491,7 @@ FROM event_history
 
 
 def severity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's severity on the report scale 1-3 and the model scale 0-2."""
     h = _history(spark, data_dir)
     return h.select("event_id", "severity",
                     severity_score("severity", base=1).alias("report_score"),
@@ -472,6 +507,7 @@ FROM event_history
 
 
 def risk_features(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """The risk model's time features from a fixed reference date, and epoch seconds."""
     h = _history(spark, data_dir)
     t = F.col("event_time")
     return h.select("event_id", "event_time",
@@ -494,6 +530,7 @@ FROM event_history
 
 
 def seasonal_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve monthly Gaussian bumps over each event's day of year."""
     h = _history(spark, data_dir)
     doy = F.dayofyear("event_time").cast("int")
     bumps = seasonal_bumps(doy)

@@ -42,12 +42,14 @@ def run_ingest(spark: SparkSession, data_dir: str) -> dict:
 
 
 def ingest_routed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the routing consumer over the records; return the stored accepted events with their topics."""
     paths = run_ingest(spark, data_dir)
     return spark.read.parquet(paths["store"]).select(
         "msg_id", "topic", "event_type", "event_time", "location", "severity", "details")
 
 
 def load_event_store_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every decodable record as a typed row; return the store."""
     base = job_dir(spark, "load_event_store_typed", data_dir, fresh=True)
     run_until_done(load_event_store(topic_records(spark, data_dir), f"{base}/store",
                                     f"{base}/checkpoint"))
@@ -64,27 +66,32 @@ def _snapshot_job(spark, data_dir, name, start_fn, **kw) -> DataFrame:
 
 
 def live_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts over the stream for ten key sets; return the final snapshot."""
     return _snapshot_job(spark, data_dir, "live_running_counts", running).select(
         "key_set", "key1", "key2", "count")
 
 
 def hourly_type_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hour tumbling counts per canonical type over the stream (no watermark)."""
     return _snapshot_job(spark, data_dir, "hourly_type_stream_counts", hourly_type_counts).select(
         "window_start", "window_end", "event_type", "count")
 
 
 def hourly_unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct canonical locations per hour of the stream."""
     return _snapshot_job(spark, data_dir, "hourly_unique_locations", hourly_unique).select(
         "window_start", "window_end", "n_locations")
 
 
 def approx_hourly_unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct locations per hour, from a fixed-size sketch."""
     return _snapshot_job(spark, data_dir, "approx_hourly_unique_locations", hourly_unique,
                          approximate=True).select(
         "window_start", "window_end", "n_locations_approx")
 
 
 def windowed_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute windows sliding by 30 s per type, location and severity, with a one-minute watermark."""
     base = job_dir(spark, "windowed_risk_counts", data_dir, fresh=True)
     run_until_done(windowed(topic_records(spark, data_dir), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select(
@@ -122,6 +129,7 @@ def ensure_risk_model(spark: SparkSession, data_dir: str) -> ModelRegistry:
 
 
 def score_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each micro-batch with the latest published risk model (publishing one first if none)."""
     reg = ensure_risk_model(spark, data_dir)
     base = job_dir(spark, "score_with_latest_model", data_dir, fresh=True)
     run_until_done(score_latest(topic_records(spark, data_dir), reg, f"{base}/out",

@@ -29,6 +29,7 @@ SELECT key, count(*) AS count FROM k GROUP BY 1
 
 
 def line_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each white-space separated word over all delimited lines."""
     return lines.word_count(table(spark, data_dir, "event_lines"))
 
 
@@ -42,6 +43,7 @@ WHERE word <> '' GROUP BY 1
 
 
 def normalize_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events with canonical category text and a parsed UTC time."""
     return ingest.normalize_stored_events(table(spark, data_dir, "stored_events"))
 
 
@@ -55,10 +57,12 @@ FROM stored_events
 
 
 def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that cannot be routed or stored, with the first reason that applies."""
     return ingest.quarantine(table(spark, data_dir, "event_messages"))
 
 
 def fan_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted record's type topic and severity topic, or the catch-all topic."""
     return ingest.fan_out_events(table(spark, data_dir, "event_messages"))
 
 

@@ -212,6 +212,15 @@ def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200)) -> DataFra
                       "is_best boolean, test_auc double")
 
 
+def should_promote(current_auc, current_accuracy, candidate_auc, candidate_accuracy) -> bool:
+    """Promote only on a strictly higher AUC and a strictly higher accuracy;
+    a missing value or a tie keeps the current model."""
+    vals = (current_auc, current_accuracy, candidate_auc, candidate_accuracy)
+    if any(v is None for v in vals):
+        return False
+    return candidate_auc > current_auc and candidate_accuracy > current_accuracy
+
+
 def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
                         as_of: str = AS_OF, max_depth: int = 5, max_bins: int = 64) -> DataFrame:
     """Refit the risk model and promote it only if it beats the current one.
@@ -245,8 +254,7 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
     cand_scored = candidate.transform(test)
     cur_auc, cur_acc = holdout_auc(cur_scored), holdout_accuracy(cur_scored)
     cand_auc, cand_acc = holdout_auc(cand_scored), holdout_accuracy(cand_scored)
-    promoted = (None not in (cur_auc, cand_auc, cur_acc, cand_acc)
-                and cand_auc > cur_auc and cand_acc > cur_acc)
+    promoted = should_promote(cur_auc, cur_acc, cand_auc, cand_acc)
     if promoted:
         registry.publish(candidate, {"auc": cand_auc, "accuracy": cand_acc})
     test.unpersist()

@@ -63,3 +63,45 @@ def test_risk_features_shape(spark):
     assert dict(out.dtypes)["event_epoch"] == "bigint"
     r = out.orderBy("event_time").collect()[0]
     assert r["days_since_event"] == 976 and r["hour"] == 10 and r["event_epoch"] == 1682935200
+
+
+def test_promotion_needs_both_metrics_strictly_higher():
+    from epiflow.ml.training import should_promote
+    assert should_promote(0.7, 0.9, 0.8, 0.91)
+    assert not should_promote(0.7, 0.9, 0.8, 0.9)      # higher AUC, equal accuracy
+    assert not should_promote(0.7, 0.9, 0.7, 0.95)     # equal AUC
+    assert not should_promote(None, 0.9, 0.8, 0.95)
+
+
+def test_stream_scoring_picks_up_new_versions(spark, scratch):
+    import json as _json
+
+    from epiflow.ml.features import risk_pipeline, risk_training_rows
+    from epiflow.sources.topics import MESSAGE_SCHEMA, read_topic_stream
+    from epiflow.streaming import run_until_done, score_with_latest_model
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    reg = ModelRegistry(spark, os.path.join(scratch, "reg"))
+
+    def add_batch(name, start):
+        rows = [(start + i, "health_events", 0, start + i, None, _json.dumps(
+            {"EventType": "vaccination", "Timestamp": "2024-05-01 10:00:00", "Location": "zzz",
+             "Severity": "high", "Details": ""}), dt.datetime(2024, 5, 1)) for i in range(3)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, name))
+
+    def run():
+        stream = read_topic_stream(spark, src + "/*", max_files_per_trigger=1)
+        run_until_done(score_with_latest_model(stream, reg, out, ck))
+
+    add_batch("b0", 0)
+    run()
+    assert not os.path.exists(out)          # no version yet: nothing written
+    model = risk_pipeline(maxDepth=2).fit(risk_training_rows(_history(spark, 600)))
+    reg.publish(model)
+    add_batch("b1", 10)
+    run()
+    reg.publish(model)
+    add_batch("b2", 20)
+    run()
+    got = sorted((r["msg_id"], r["model_version"]) for r in spark.read.parquet(out).collect())
+    assert got == [(10, "v1"), (11, "v1"), (12, "v1"), (20, "v2"), (21, "v2"), (22, "v2")]

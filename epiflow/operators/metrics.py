@@ -21,18 +21,28 @@ def _c(c) -> Column:
 
 
 def auc_by(df: DataFrame, group: list[str], score: str, label: str,
-           n_ranges: int = 64) -> DataFrame:
+           n_ranges: int = 64, extra: dict[str, Column] | None = None) -> DataFrame:
     """Exact ROC area per group (ties half); null if a class is empty.
 
-    Returns ``group + [n, n_pos, n_neg, auc]``.
+    Returns ``group + [n, n_pos, n_neg, auc]`` plus one summed column per
+    ``extra`` count (e.g. correct predictions), computed in the same pass.
+    The per-score levels are the only table derived from the raw rows;
+    they are written once to the checkpoint folder, so the raw rows are
+    scanned once however many steps read the levels.
     """
+    from epiflow.session import work_root
+
+    extra = extra or {}
     if not group:
-        res = auc_by(df.withColumn("__all", F.lit(0)), ["__all"], score, label, n_ranges)
+        res = auc_by(df.withColumn("__all", F.lit(0)), ["__all"], score, label, n_ranges, extra)
         return res.drop("__all")
+    work_root(df.sparkSession)
     levels = (df.where(_c(score).isNotNull() & _c(label).isNotNull())
               .groupBy(*group, _c(score).alias("s"))
               .agg(F.count_if(_c(label) == 1).alias("pos"),
-                   F.count_if(_c(label) != 1).alias("neg")))
+                   F.count_if(_c(label) != 1).alias("neg"),
+                   *[F.count_if(cond).alias(name) for name, cond in extra.items()])
+              .checkpoint(eager=True))
     # score ranges: equal-width cuts between each group's min and max score
     bounds = levels.groupBy(*group).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
     ranged = levels.join(bounds, group)
@@ -48,9 +58,11 @@ def auc_by(df: DataFrame, group: list[str], score: str, label: str,
     full = inside.join(below_range.select(*group, "r", "neg_before"), [*group, "r"])
     credit = F.col("pos") * (F.col("neg_before") + F.col("neg_in") + 0.5 * F.col("neg"))
     res = full.groupBy(*group).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-                                   F.sum(credit).alias("credit"))
+                                   F.sum(credit).alias("credit"),
+                                   *[F.sum(name).alias(name) for name in extra])
     return res.select(*group, (F.col("n_pos") + F.col("n_neg")).alias("n"), "n_pos", "n_neg",
-                      F.try_divide(F.col("credit"), F.col("n_pos") * F.col("n_neg")).alias("auc"))
+                      F.try_divide(F.col("credit"), F.col("n_pos") * F.col("n_neg")).alias("auc"),
+                      *extra.keys())
 
 
 def confusion_by(df: DataFrame, group: list[str], prediction: str, label: str) -> DataFrame:

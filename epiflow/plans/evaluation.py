@@ -27,9 +27,10 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area (ties half) and accuracy of each model version on its labelled events."""
     ls = labelled_scores(spark, data_dir)
-    auc = metrics.auc_by(ls, ["model_version"], "score", "label")
-    acc = metrics.accuracy_by(ls, ["model_version"], "prediction", "label")
-    return auc.join(acc, "model_version").select("model_version", "n", "auc", "accuracy")
+    correct = {"n_correct": F.col("prediction") == F.col("label")}
+    auc = metrics.auc_by(ls, ["model_version"], "score", "label", extra=correct)
+    return auc.select("model_version", "n", "auc",
+                      (F.col("n_correct") / F.col("n")).alias("accuracy"))
 
 
 _LABELLED_SQL = """
@@ -94,14 +95,15 @@ def promotion_decision(spark: SparkSession, data_dir: str, current: str = "v1")
         F.col("score").alias("cand_score"), F.col("prediction").alias("cand_pred"))
     both = cand.join(cur, "event_id")
     g = ["candidate_version"]
-    cur_auc = metrics.auc_by(both, g, "cur_score", "label").select(
-        *g, "n", F.col("auc").alias("current_auc"))
-    cand_auc = metrics.auc_by(both, g, "cand_score", "label").select(
-        *g, F.col("auc").alias("candidate_auc"))
-    acc = both.groupBy(*g).agg(
-        F.avg((F.col("cur_pred") == F.col("label")).cast("double")).alias("current_accuracy"),
-        F.avg((F.col("cand_pred") == F.col("label")).cast("double")).alias("candidate_accuracy"))
-    out = cur_auc.join(cand_auc, g).join(acc, g)
+    cur_auc = metrics.auc_by(both, g, "cur_score", "label",
+                             extra={"cur_ok": F.col("cur_pred") == F.col("label")}).select(
+        *g, "n", F.col("auc").alias("current_auc"),
+        (F.col("cur_ok") / F.col("n")).alias("current_accuracy"))
+    cand_auc = metrics.auc_by(both, g, "cand_score", "label",
+                              extra={"cand_ok": F.col("cand_pred") == F.col("label")}).select(
+        *g, F.col("auc").alias("candidate_auc"),
+        (F.col("cand_ok") / F.col("n")).alias("candidate_accuracy"))
+    out = cur_auc.join(cand_auc, g)
     promote = F.coalesce((F.col("candidate_auc") > F.col("current_auc"))
                          & (F.col("candidate_accuracy") > F.col("current_accuracy")), F.lit(False))
     return out.select("candidate_version", "n", "current_auc", "candidate_auc",

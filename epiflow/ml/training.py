@@ -36,6 +36,8 @@ from epiflow.operators.partitioning import spread
 from epiflow.session import work_root
 
 SEED = 42
+# concurrent fits during cross-validation
+TUNING_PARALLELISM = 4
 
 
 def positive_probability(scored: DataFrame, col: str = "probability") -> DataFrame:
@@ -122,8 +124,10 @@ def _tune(rows: DataFrame, feature_stages: list, clf, grid_axes: dict, folds: in
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC",
                                               rawPredictionCol="rawPrediction")
     # grid points are fitted concurrently: deep trees issue one small job
-    # per level, so overlapping fits keeps the executors busy
-    par = parallelism or min(8, len(grid))
+    # per level, so overlapping fits keeps the executors busy; each fit also
+    # holds up to maxMemoryInMB of split statistics on the driver, which
+    # bounds how many can run at once
+    par = parallelism or min(TUNING_PARALLELISM, len(grid))
     cv = CrossValidator(estimator=clf, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, parallelism=par, seed=SEED)
     cv_model = cv.fit(feats)

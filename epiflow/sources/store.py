@@ -63,7 +63,9 @@ def write_event_store(df: DataFrame, path: str | None = None, *, batch_id: int =
                       typed: bool = True, properties: dict | None = None) -> None:
     """Append events to the store (creating it when absent).
 
-    ``typed=False`` stores the time as text, as some stores keep it.
+    ``typed=False`` stores the time as text, as some stores keep it. In a
+    JDBC store each batch is written in one transaction and tagged with its
+    ``batch_id``; a batch id already present is not written again.
     """
     out = df
     if not typed and "event_time" in out.columns:
@@ -74,6 +76,16 @@ def write_event_store(df: DataFrame, path: str | None = None, *, batch_id: int =
         return
     props = dict(properties or {})
     props.setdefault("batchsize", "10000")
-    (out.withColumn("batch_id", F.lit(int(batch_id)))
+    spark = df.sparkSession
+    try:
+        seen = spark.read.jdbc(
+            url, f"(SELECT COUNT(*) AS n FROM {table} WHERE batch_id = {int(batch_id)}) seen",
+            properties=props).collect()[0][0]
+    except Exception:  # the table does not exist yet; the write creates it
+        seen = 0
+    if seen:
+        return  # a replayed batch: its rows are already stored
+    # one partition is one transaction, so a batch is stored whole or not at all
+    (out.withColumn("batch_id", F.lit(int(batch_id))).coalesce(1)
      .write.mode("append").jdbc(url, table, properties=props))
 

@@ -105,3 +105,21 @@ def test_stream_scoring_picks_up_new_versions(spark, scratch):
     run()
     got = sorted((r["msg_id"], r["model_version"]) for r in spark.read.parquet(out).collect())
     assert got == [(10, "v1"), (11, "v1"), (12, "v1"), (20, "v2"), (21, "v2"), (22, "v2")]
+
+
+def test_store_scoring_writes_nothing_without_a_version(spark, scratch, sf_small):
+    from epiflow.functions import parse_event_time
+    from epiflow.ml.features import risk_pipeline, risk_training_rows
+    from epiflow.plans.models import score_store
+
+    reg = ModelRegistry(spark, os.path.join(scratch, "reg"))
+    stored = spark.read.parquet(os.path.join(sf_small, "stored_events.parquet"))
+    out = os.path.join(scratch, "pred")
+    assert score_store(reg, stored, out, "r0") is None and not os.path.exists(out)
+    hist = spark.read.parquet(os.path.join(sf_small, "event_history.parquet"))
+    reg.publish(risk_pipeline(maxDepth=2).fit(risk_training_rows(hist)))
+    got = score_store(reg, stored, out, "r1")
+    parseable = stored.where(parse_event_time("event_ts", strip=True).isNotNull()).count()
+    assert got.count() == parseable
+    assert {r["model_version"] for r in got.select("model_version").distinct().collect()} == {"v1"}
+    assert got.where("is_anomaly is null").count() == 0

@@ -55,6 +55,20 @@ def holdout_accuracy(scored: DataFrame, label: str = "label") -> float | None:
     return row[0]["a"]
 
 
+def evaluate_auc_accuracy(scored: DataFrame, label: str = "label") -> tuple:
+    """``(auc, accuracy)`` of a scored hold-out set: exact ROC area of the
+    positive-class probability, and the share of correct predictions."""
+    return holdout_auc(scored, label), holdout_accuracy(scored, label)
+
+
+def silhouette(clustered: DataFrame, features: str = "features",
+               prediction: str = "cluster") -> float:
+    """Squared-Euclidean silhouette of a clustering, computed by MLlib."""
+    return float(ClusteringEvaluator(featuresCol=features, predictionCol=prediction,
+                                     metricName="silhouette",
+                                     distanceMeasure="squaredEuclidean").evaluate(clustered))
+
+
 def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values.values())], schema)
 
@@ -76,8 +90,9 @@ def anomaly_forest_pipeline(max_bins: int = 32) -> Pipeline:
     return Pipeline(stages=indexers() + [assembler, rf])
 
 
-def anomaly_rows(history: DataFrame) -> DataFrame:
-    rows = spread(history.where(F.col("is_anomaly").isNotNull()))
+def anomaly_rows(history: DataFrame, spread_rows: bool = True) -> DataFrame:
+    rows = history.where(F.col("is_anomaly").isNotNull())
+    rows = spread(rows) if spread_rows else rows
     return with_canonical(rows).withColumn("label", F.col("is_anomaly").cast("double"))
 
 
@@ -155,7 +170,8 @@ def tune_risk_model(history: DataFrame, kind: str = "gbt", scaler: str = "standa
     Returns ``(best PipelineModel, grid DataFrame, test_auc)``.
     """
     spark = history.sparkSession
-    rows = spread(risk_training_rows(history, as_of))
+    # grid fits run concurrently, so the input keeps its own partitioning
+    rows = risk_training_rows(history, as_of)
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     if kind == "gbt":
@@ -199,7 +215,7 @@ def train_risk_forest(history: DataFrame, as_of: str = AS_OF) -> DataFrame:
 def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200)) -> DataFrame:
     """Forest on the three category indexes over depth, bins and tree count."""
     spark = history.sparkSession
-    rows = anomaly_rows(history)
+    rows = anomaly_rows(history, spread_rows=False)
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     idx_cols = [f"{c}_idx" for c in CATEGORIES]
@@ -297,13 +313,11 @@ def cluster_events(history: DataFrame, k: int = 2) -> DataFrame:
     km = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=indexers() + [assembler, km]).fit(rows)
     clustered = model.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    sil = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
-                              metricName="silhouette",
-                              distanceMeasure="squaredEuclidean").evaluate(clustered)
-    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_events"))
-    out = sizes.select(F.col("cluster").cast("int"), "n_events",
-                       F.lit(float(sil)).alias("silhouette"))
-    return out
+    sil = silhouette(clustered)
+    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_events")).collect()
+    clustered.unpersist()
+    return spark.createDataFrame([(int(r["cluster"]), r["n_events"], sil) for r in sizes],
+                                 "cluster int, n_events bigint, silhouette double")
 
 
 # ------------------------------------------------------------ seasonal boosting

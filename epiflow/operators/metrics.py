@@ -28,7 +28,8 @@ def auc_by(df: DataFrame, group: list[str], score: str, label: str,
     ``extra`` count (e.g. correct predictions), computed in the same pass.
     The per-score levels are the only table derived from the raw rows;
     they are written once to the checkpoint folder, so the raw rows are
-    scanned once however many steps read the levels.
+    scanned once however many steps read the levels. A level's range is
+    the number of cut points below it; ties stay in one range.
     """
     from epiflow.session import work_root
 
@@ -43,13 +44,14 @@ def auc_by(df: DataFrame, group: list[str], score: str, label: str,
                    F.count_if(_c(label) != 1).alias("neg"),
                    *[F.count_if(cond).alias(name) for name, cond in extra.items()])
               .checkpoint(eager=True))
-    # score ranges: equal-width cuts between each group's min and max score
-    bounds = levels.groupBy(*group).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    ranged = levels.join(bounds, group)
-    width = F.col("hi") - F.col("lo")
-    r = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * n_ranges),
-                                  F.lit(n_ranges - 1))).otherwise(F.lit(0)).cast("int")
-    ranged = ranged.withColumn("r", r).drop("lo", "hi")
+    # score ranges holding about equally many distinct scores: cut points are
+    # approximate quantiles of each group's levels, so no range (one window
+    # partition) collects most of a group's levels, however scores cluster
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = levels.groupBy(*group).agg(F.percentile_approx(
+        "s", F.array(*[F.lit(p) for p in probs]), F.lit(10000)).alias("cuts"))
+    ranged = levels.join(cuts, group).withColumn(
+        "r", F.size(F.filter("cuts", lambda c: c < F.col("s"))).cast("int")).drop("cuts")
     per_range = ranged.groupBy(*group, "r").agg(F.sum("neg").alias("rneg"))
     w_r = Window.partitionBy(*group).orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     below_range = per_range.withColumn("neg_before", F.coalesce(F.sum("rneg").over(w_r), F.lit(0)))

@@ -135,5 +135,7 @@ def flag_by_threshold(df: DataFrame, group: list[str], score: str, q: float = 0.
         # at most MAX_GROUPS rows, checked when they are computed
         thresholds = F.broadcast(
             exact_percentile_by(df, group, score, q).withColumnRenamed("value", "threshold"))
-    out = df.join(thresholds, group, "left")
+    # null-safe: a null group key is a group of its own
+    cond = [df[g].eqNullSafe(thresholds[g]) for g in group]
+    out = df.join(thresholds, cond, "left").drop(*[thresholds[g] for g in group])
     return out.withColumn("flagged", F.coalesce(_c(score) > F.col("threshold"), F.lit(False)))

@@ -35,7 +35,12 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                         band_limit: int = 200_000, accuracy: int = 10_000,
                         max_rounds: int = 8) -> DataFrame:
     """``group + [value]``: the q-th percentile of ``col`` per group,
-    linearly interpolated at position (n - 1) q over non-null values."""
+    linearly interpolated at position (n - 1) q over non-null values.
+
+    ``band_limit`` bounds the rows of all final bands together (it is
+    shared among the groups, at least 1,000 each), which bounds what the
+    driver receives.
+    """
     if not group:
         res = exact_percentile_by(df.withColumn("__all", F.lit(0)), ["__all"], col, q,
                                   band_limit, accuracy, max_rounds)
@@ -66,6 +71,7 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                   .limit(MAX_GROUPS + 1).collect())
         if len(counts) > MAX_GROUPS:
             raise ValueError(f"more than {MAX_GROUPS} groups")
+        per_group_limit = max(1_000, band_limit // max(1, len(counts)))
         state = {}
         for r in counts:
             n = r["n"]
@@ -76,7 +82,7 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                 "below": 0, "size": n, "margin": 2.0 / accuracy}
 
         for _ in range(max_rounds):
-            wide = [k for k, st in state.items() if st["size"] > band_limit]
+            wide = [k for k, st in state.items() if st["size"] > per_group_limit]
             if not wide:
                 break
             band = with_brackets([(*k, state[k]["lo"], state[k]["hi"]) for k in wide]).where(

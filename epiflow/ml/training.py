@@ -457,8 +457,11 @@ def reconstruction_scores(history: DataFrame, k: int = 4) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=stages).fit(rows)
     out = model.transform(rows)
-    sq = lambda c: F.aggregate(F.transform(vector_to_array(F.col(c)), lambda v: v * v),
-                               F.lit(0.0), lambda a, b: a + b)
+
+    def sq(c):
+        return F.aggregate(F.transform(vector_to_array(F.col(c)), lambda v: v * v),
+                           F.lit(0.0), lambda a, b: a + b)
+
     score = F.greatest(F.lit(0.0), (sq("x") - sq("z")) / F.lit(float(d)))
     # written once to the checkpoint folder: later passes (threshold search,
     # flags) read the scores instead of refitting the features

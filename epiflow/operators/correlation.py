@@ -72,7 +72,10 @@ def indicator_correlations(df: DataFrame, keys: dict[str, Column], target: str)
                                             F.sum("__y").alias("c"))
     w = Window.partitionBy("key")
     per = per.withColumn("n", F.sum("a").over(w)).withColumn("b", F.sum("c").over(w))
-    dec = lambda c: F.col(c).cast("decimal(38,0)")
+
+    def dec(c):
+        return F.col(c).cast("decimal(38,0)")
+
     num = dec("n") * dec("c") - dec("a") * dec("b")
     va = dec("n") * dec("a") - dec("a") * dec("a")
     vb = dec("n") * dec("b") - dec("b") * dec("b")

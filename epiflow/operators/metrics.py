@@ -81,7 +81,10 @@ def confusion_by(df: DataFrame, group: list[str], prediction: str, label: str) -
         F.count_if(p & ~y).cast("bigint").alias("fp"),
         F.count_if(~p & y).cast("bigint").alias("fn"),
         F.count_if(~p & ~y).cast("bigint").alias("tn"))
-    d = lambda a, b: F.try_divide(a.cast("double"), b.cast("double"))
+
+    def d(a, b):
+        return F.try_divide(a.cast("double"), b.cast("double"))
+
     tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
     return agg.select(
         *group, "n", "positives", "tp", "fp", "fn", "tn",

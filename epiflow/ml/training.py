@@ -324,7 +324,7 @@ def cluster_events(history: DataFrame, k: int = 2) -> DataFrame:
 
 def _dummy_frame(df: DataFrame, cols, vocab=None) -> tuple[DataFrame, list[str]]:
     before = set(df.columns)
-    out = dummy_columns(df, cols=cols, vocab=vocab)
+    out = dummy_columns(df, cols=cols, vocab=vocab, by_position=True)
     return out, [c for c in out.columns if c not in before]
 
 

@@ -72,11 +72,13 @@ def index_categories(df: DataFrame, cols=CATEGORY_COLUMNS) -> DataFrame:
 
 
 def dummy_columns(df: DataFrame, cols=CATEGORY_COLUMNS, vocab: dict | None = None,
-                  prefix: dict | None = None, keep=None) -> DataFrame:
+                  prefix: dict | None = None, keep=None, by_position: bool = False) -> DataFrame:
     """One 0/1 int column per canonical value, named ``<col>_<value>``.
 
     No level is dropped; null rows are 0 everywhere. Values are discovered
-    (with a size guard) unless ``vocab`` gives them.
+    (with a size guard) unless ``vocab`` gives them. ``by_position`` names
+    the columns ``<col>__<i>`` instead, for consumers that resolve column
+    names (a value may hold dots or spaces).
     """
     vocab = dict(vocab or {})
     out_cols = list(keep) if keep is not None else list(df.columns)
@@ -88,6 +90,6 @@ def dummy_columns(df: DataFrame, cols=CATEGORY_COLUMNS, vocab: dict | None = Non
         values = vocab[c]
         p = (prefix or {}).get(c, c)
         k = canonical(c)
-        exprs += [F.coalesce((k == F.lit(v)).cast("int"), F.lit(0)).alias(f"{p}_{v}")
-                  for v in values]
+        exprs += [F.coalesce((k == F.lit(v)).cast("int"), F.lit(0)).alias(
+            f"{p}__{i}" if by_position else f"{p}_{v}") for i, v in enumerate(values)]
     return df.select(*out_cols, *exprs)

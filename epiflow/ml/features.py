@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from epiflow.functions import canonical, days_until, epoch_seconds
 
 CATEGORIES = ("event_type", "location", "severity")
+# Layout of the risk model's input columns; models saved under one layout
+# are only scored with the same layout.
+FEATURE_LAYOUT = "risk-1"
 TIME_FEATURES = ("hour", "day_of_week", "month", "days_since_event")
 AS_OF = "2026-01-01"
 

@@ -114,8 +114,11 @@ def score_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
-    """The risk-model registry of the history in ``data_dir``."""
-    return ModelRegistry(spark, job_dir(spark, "risk_registry", data_dir))
+    """The risk-model registry of the history in ``data_dir`` (one per
+    feature layout, so a model is never scored with other input columns)."""
+    from epiflow.ml.features import FEATURE_LAYOUT
+
+    return ModelRegistry(spark, job_dir(spark, f"risk_registry/{FEATURE_LAYOUT}", data_dir))
 
 
 def ensure_risk_model(spark: SparkSession, data_dir: str) -> ModelRegistry:

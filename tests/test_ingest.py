@@ -44,6 +44,7 @@ def test_routing_truth_table(spark):
 
 
 def test_quarantine_reasons(spark):
+    # made-up records for the test, some deliberately broken
     values = [
         _record(None, "low"),                      # explicit null type
         _record("vaccination", None),              # explicit null severity
@@ -61,6 +62,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_typed_events_keep_text_and_null_non_strings(spark):
+    # made-up records for the test
     values = [json.dumps({"event_type": " Vaccination ", "timestamp": "2024-02-01T10:00:00",
                           "Location": 5, "severity": "HIGH", "details": None}), "[1]"]
     rows = ingest.typed_events(_msgs(spark, values)).collect()

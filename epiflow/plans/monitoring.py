@@ -106,3 +106,40 @@ SELECT kafka_partition, count(*) AS n_records, count(lateness) AS n_timed,
        count(*) FILTER (WHERE lateness > 3600) / count(lateness) AS share_over_1h
 FROM l GROUP BY 1
 """
+
+
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered records per source partition and broker hour.
+
+    A record is a redelivery when a record with the same value reached the
+    broker earlier (ordered by broker time, then partition and offset).
+    The first delivery of each value is found with one partial aggregate;
+    the join back on the value lets adaptive execution split a value that
+    repeats very often (such as an empty object) across tasks. Null values
+    are never redeliveries. Returns per (kafka_partition, hour) the records,
+    the redeliveries and their share, to size deduplication state.
+    """
+    msgs = table(spark, data_dir, "event_messages")
+    order = F.struct("broker_time", "kafka_partition", "kafka_offset")
+    first = (msgs.where(F.col("value").isNotNull()).groupBy("value")
+             .agg(F.min(order).alias("first")))
+    tagged = msgs.join(first, "value", "left").withColumn(
+        "redelivered", F.coalesce(order != F.col("first"), F.lit(False)))
+    hour = F.date_trunc("hour", "broker_time").alias("hour")
+    return (tagged.groupBy("kafka_partition", hour)
+            .agg(F.count(F.lit(1)).alias("n_records"),
+                 F.count_if("redelivered").cast("bigint").alias("n_redelivered"))
+            .withColumn("share_redelivered", F.col("n_redelivered") / F.col("n_records")))
+
+
+REDELIVERED_MESSAGES_SQL = """
+WITH r AS (
+  SELECT kafka_partition, broker_time,
+         value IS NOT NULL AND row_number() OVER (PARTITION BY value
+             ORDER BY broker_time, kafka_partition, kafka_offset) > 1 AS redelivered
+  FROM event_messages)
+SELECT kafka_partition, date_trunc('hour', timezone('UTC', broker_time)) AS hour, count(*) AS n_records,
+       count(*) FILTER (WHERE redelivered) AS n_redelivered,
+       count(*) FILTER (WHERE redelivered) / count(*) AS share_redelivered
+FROM r GROUP BY 1, 2
+"""

@@ -143,3 +143,56 @@ SELECT kafka_partition, date_trunc('hour', timezone('UTC', broker_time)) AS hour
        count(*) FILTER (WHERE redelivered) / count(*) AS share_redelivered
 FROM r GROUP BY 1, 2
 """
+
+
+def store_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, events in the history that the store lacks and the reverse.
+
+    Events match on canonical type, location and severity and the event
+    time (stored text parsed, UTC); rows without a time are left out. Both
+    sides are bags: a key seen twice in the history and once in the store
+    leaves one unmatched history row. Written without a join: one aggregate
+    over the union counts each key on both sides, and the differences are
+    summed per day.
+    """
+    h = table(spark, data_dir, "event_history")
+    s = table(spark, data_dir, "stored_events")
+
+    def keyed(df, time_col, side):
+        return df.select(time_col.alias("event_time"), canonical("event_type").alias("t"),
+                         canonical("location").alias("l"), canonical("severity").alias("s"),
+                         F.lit(side).alias("side")).where(F.col("event_time").isNotNull())
+
+    both = keyed(h, F.col("event_time"), 1).unionByName(
+        keyed(s, parse_event_time("event_ts", strip=True), 2))
+    per_key = both.groupBy("event_time", "t", "l", "s").agg(
+        F.count_if(F.col("side") == 1).alias("nh"), F.count_if(F.col("side") == 2).alias("ns"))
+    return (per_key.groupBy(F.to_date("event_time").alias("date"))
+            .agg(F.sum("nh").cast("bigint").alias("n_history"),
+                 F.sum("ns").cast("bigint").alias("n_store"),
+                 F.sum(F.greatest(F.col("nh") - F.col("ns"), F.lit(0))).cast("bigint")
+                 .alias("missing_in_store"),
+                 F.sum(F.greatest(F.col("ns") - F.col("nh"), F.lit(0))).cast("bigint")
+                 .alias("missing_in_history")))
+
+
+_TRIM = "' ' || chr(9) || chr(13) || chr(10)"
+STORE_HISTORY_RECONCILIATION_SQL = f"""
+WITH k AS (
+  SELECT timezone('UTC', event_time) AS event_time, {C('event_type')} AS t, {C('location')} AS l,
+         {C('severity')} AS s, 1 AS side
+  FROM event_history WHERE event_time IS NOT NULL
+  UNION ALL
+  SELECT coalesce(try_strptime(trim(event_ts, {_TRIM}), '%Y-%m-%d %H:%M:%S'),
+                  try_strptime(trim(event_ts, {_TRIM}), '%Y-%m-%dT%H:%M:%S')),
+         {C('event_type')}, {C('location')}, {C('severity')}, 2
+  FROM stored_events),
+p AS (SELECT event_time, t, l, s, count(*) FILTER (WHERE side = 1) AS nh,
+             count(*) FILTER (WHERE side = 2) AS ns
+      FROM k WHERE event_time IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT CAST(event_time AS DATE) AS date, CAST(sum(nh) AS BIGINT) AS n_history,
+       CAST(sum(ns) AS BIGINT) AS n_store,
+       CAST(sum(greatest(nh - ns, 0)) AS BIGINT) AS missing_in_store,
+       CAST(sum(greatest(ns - nh, 0)) AS BIGINT) AS missing_in_history
+FROM p GROUP BY 1
+"""

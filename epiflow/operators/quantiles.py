@@ -11,9 +11,11 @@ a value band:
    below and just above the target ranks within the current band;
 3. count, exactly, the rows below the new band and inside it, and keep
    the band only if the target ranks provably fall inside;
-4. repeat until each band holds at most ``band_limit`` rows, then bring
-   the band's distinct values and counts to the driver and read off the
-   exact values, interpolating linearly.
+4. repeat until each band holds at most ``band_limit`` distinct values
+   (estimated with HyperLogLog in the same passes), then bring the band's
+   distinct values and counts to the driver and read off the exact values,
+   interpolating linearly. Integer data with few distinct values needs no
+   narrowing at all.
 
 Every pass is a distributed scan with map-side aggregation; the driver
 only ever sees per-group counts and one bounded band.
@@ -24,7 +26,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +39,8 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
     """``group + [value]``: the q-th percentile of ``col`` per group,
     linearly interpolated at position (n - 1) q over non-null values.
 
-    ``band_limit`` bounds the rows of all final bands together (it is
-    shared among the groups, at least 1,000 each), which bounds what the
+    ``band_limit`` bounds the distinct values of all final bands together
+    (shared among the groups, at least 1,000 each), which bounds what the
     driver receives.
     """
     if not group:
@@ -67,7 +69,8 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                 & (F.col(hi).isNull() | (F.col("__v") <= F.col(hi))))
 
     try:
-        counts = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+        counts = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
+                                           F.approx_count_distinct("__v", 0.02).alias("nd"))
                   .limit(MAX_GROUPS + 1).collect())
         if len(counts) > MAX_GROUPS:
             raise ValueError(f"more than {MAX_GROUPS} groups")
@@ -79,10 +82,11 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
             k0 = int(math.floor(pos))
             state[tuple(r[g] for g in group)] = {
                 "k0": k0, "k1": min(k0 + 1, n - 1), "frac": pos - k0, "lo": None, "hi": None,
-                "below": 0, "size": n, "margin": 2.0 / accuracy}
+                "below": 0, "size": n, "levels": r["nd"], "margin": 2.0 / accuracy}
 
         for _ in range(max_rounds):
-            wide = [k for k, st in state.items() if st["size"] > per_group_limit]
+            # 1.1: head room for the distinct-count estimate
+            wide = [k for k, st in state.items() if 1.1 * st["levels"] > per_group_limit]
             if not wide:
                 break
             band = with_brackets([(*k, state[k]["lo"], state[k]["hi"]) for k in wide]).where(
@@ -104,7 +108,9 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                         [(*k, a, b) for k, (a, b) in cand.items()], bracket_schema)), group)
                     .groupBy(*group).agg(
                         F.count_if(F.col("__v") < F.col("__lo")).alias("lt"),
-                        F.count_if(inside("__lo", "__hi")).alias("inside")))
+                        F.count_if(inside("__lo", "__hi")).alias("inside"),
+                        F.approx_count_distinct(F.when(inside("__lo", "__hi"), F.col("__v")),
+                                                0.02).alias("nd")))
             for r in tall.collect():
                 k = tuple(r[g] for g in group)
                 st = state[k]
@@ -112,29 +118,41 @@ def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
                 if below <= st["k0"] and below + r["inside"] >= st["k1"] + 1 \
                         and r["inside"] < st["size"]:
                     st["lo"], st["hi"] = cand[k]
-                    st["below"], st["size"] = below, r["inside"]
+                    st["below"], st["size"], st["levels"] = below, r["inside"], r["nd"]
                 else:
                     st["margin"] *= 4
+        # the two order statistics, found in Spark: a running count over each
+        # group's band levels (bounded per group) marks the levels holding
+        # the target ranks, so only two rows per group reach the driver
         band = with_brackets([(*k, st["lo"], st["hi"]) for k, st in state.items()]).where(
             inside("__lo", "__hi"))
         levels = band.groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("c"))
-        per: dict = {}
-        for r in levels.collect():
-            per.setdefault(tuple(r[g] for g in group), []).append((r["__v"], r["c"]))
+        w = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+        cum = levels.withColumn("cum", F.sum("c").over(w))
+        rank_schema = T.StructType([*key_fields, T.StructField("__r0", T.LongType()),
+                                    T.StructField("__r1", T.LongType())])
+        ranks = F.broadcast(spark.createDataFrame(
+            [(*k, st["k0"] - st["below"], st["k1"] - st["below"]) for k, st in state.items()],
+            rank_schema))
+
+        def hit(r):
+            return (F.col("cum") - F.col("c") <= F.col(r)) & (F.col(r) < F.col("cum"))
+
+        picked = (cum.join(ranks, [cum[g].eqNullSafe(ranks[g]) for g in group])
+                  .where(hit("__r0") | hit("__r1"))
+                  .select(*[cum[g] for g in group], "__v", hit("__r0").alias("is0"),
+                          hit("__r1").alias("is1")).collect())
+        v0s, v1s = {}, {}
+        for r in picked:
+            k = tuple(r[g] for g in group)
+            if r["is0"]:
+                v0s[k] = r["__v"]
+            if r["is1"]:
+                v1s[k] = r["__v"]
         out = []
         for k, st in state.items():
-            vals = sorted(per.get(k, []))
-
-            def at(rank, vals=vals, below=st["below"]):
-                acc = below
-                for v, c in vals:
-                    acc += c
-                    if acc > rank:
-                        return v
-                return None
-
-            v0, v1 = at(st["k0"]), at(st["k1"])
-            out.append((*k, None if v0 is None else v0 + (v1 - v0) * st["frac"]))
+            v0, v1 = v0s.get(k), v1s.get(k)
+            out.append((*k, None if v0 is None or v1 is None else v0 + (v1 - v0) * st["frac"]))
         schema = T.StructType([*key_fields, T.StructField("value", T.DoubleType())])
         return spark.createDataFrame(out, schema)
     finally:

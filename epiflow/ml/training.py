@@ -97,19 +97,24 @@ def anomaly_rows(history: DataFrame, spread_rows: bool = True) -> DataFrame:
 
 
 def train_anomaly_forest(history: DataFrame, model_path: str | None = None):
-    """Fit on a random 80% (seed 42), score the 20%; returns (model, metrics)."""
+    """Fit on a random 80% (seed 42), score the 20%; returns (model, metrics).
+
+    The labelled rows and the scored hold-out are cached while the metrics
+    are computed, so the input is split and the forest applied once.
+    """
     spark = history.sparkSession
-    rows = anomaly_rows(history)
+    rows = anomaly_rows(history).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     bins = max(32, _max_categories(train, CATEGORIES))
     model = anomaly_forest_pipeline(bins).fit(train)
     if model_path:
         model.save(model_path)
-    scored = model.transform(test)
-    metrics = {"n_train": train.count(), "n_test": test.count(),
+    scored = model.transform(test).select("label", "prediction", "probability").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    metrics = {"n_train": train.count(), "n_test": scored.count(),
                "accuracy": holdout_accuracy(scored), "auc": holdout_auc(scored)}
-    train.unpersist()
+    scored.unpersist()
+    rows.unpersist()
     out = _one_row(spark, metrics,
                    "n_train bigint, n_test bigint, accuracy double, auc double")
     return model, out

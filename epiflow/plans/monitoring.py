@@ -196,3 +196,62 @@ SELECT CAST(event_time AS DATE) AS date, CAST(sum(nh) AS BIGINT) AS n_history,
        CAST(sum(greatest(ns - nh, 0)) AS BIGINT) AS missing_in_history
 FROM p GROUP BY 1
 """
+
+
+def risk_score_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """How each model version's scores move month by month.
+
+    Scores are joined to their event's UTC month (history repeats an id
+    only as identical copies, so one row per id is kept). Per version and
+    month: scored events, mean score, share predicted positive, share
+    labelled anomalous (over labelled rows), and ``psi``, the population
+    stability index of the month's score distribution against the
+    version's whole distribution over ``bins`` equal bins of [0, 1]:
+    ``sum (p_m - p) * ln(p_m / p)``, skipping bins empty in either. Counts
+    come from one aggregate per (version, month, bin); the comparison runs
+    on those counts.
+    """
+    events = (table(spark, data_dir, "event_history").where(F.col("event_time").isNotNull())
+              .select("event_id", F.trunc(F.to_date("event_time"), "month").alias("month"),
+                      "is_anomaly")
+              .dropDuplicates(["event_id"]))
+    scores = table(spark, data_dir, "event_scores").join(events, "event_id")
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    cells = (scores.withColumn("bin", b).groupBy("model_version", "month", "bin")
+             .agg(F.count(F.lit(1)).alias("c"), F.sum("score").alias("ssum"),
+                  F.count_if(F.col("prediction") == 1).alias("npos"),
+                  F.count("is_anomaly").alias("nlab"),
+                  F.count_if(F.col("is_anomaly") == 1).alias("nanom")))
+    wm = Window.partitionBy("model_version", "month")
+    wv = Window.partitionBy("model_version")
+    wvb = Window.partitionBy("model_version", "bin")
+    shares = (cells.withColumn("pm", F.col("c") / F.sum("c").over(wm))
+              .withColumn("pv", F.sum("c").over(wvb) / F.sum("c").over(wv)))
+    term = F.when((F.col("pm") > 0) & (F.col("pv") > 0),
+                  (F.col("pm") - F.col("pv")) * F.log(F.col("pm") / F.col("pv")))
+    return (shares.groupBy("model_version", "month")
+            .agg(F.sum("c").alias("n"), (F.sum("ssum") / F.sum("c")).alias("mean_score"),
+                 (F.sum("npos") / F.sum("c")).alias("positive_rate"),
+                 F.try_divide(F.sum("nanom").cast("double"), F.sum("nlab").cast("double"))
+                 .alias("anomaly_rate"),
+                 F.coalesce(F.sum(term), F.lit(0.0)).alias("psi")))
+
+
+RISK_SCORE_DRIFT_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, CAST(date_trunc('month', {date_sql('event_time')}) AS DATE) AS month,
+                  is_anomaly
+           FROM event_history WHERE event_time IS NOT NULL),
+     s AS (SELECT s.*, e.month, e.is_anomaly, least(floor(score * 10), 9) AS bin
+           FROM event_scores s JOIN e USING (event_id)),
+     c AS (SELECT model_version, month, bin, count(*) AS c FROM s GROUP BY 1, 2, 3),
+     p AS (SELECT *, c / sum(c) OVER (PARTITION BY model_version, month) AS pm,
+                  sum(c) OVER (PARTITION BY model_version, bin) / sum(c) OVER (PARTITION BY model_version) AS pv
+           FROM c),
+     psi AS (SELECT model_version, month, coalesce(sum((pm - pv) * ln(pm / pv)), 0.0) AS psi
+             FROM p GROUP BY 1, 2),
+     m AS (SELECT model_version, month, count(*) AS n, avg(score) AS mean_score,
+                  count(*) FILTER (WHERE prediction = 1) / count(*) AS positive_rate,
+                  count(*) FILTER (WHERE is_anomaly = 1) / nullif(count(is_anomaly), 0) AS anomaly_rate
+           FROM s GROUP BY 1, 2)
+SELECT m.*, psi.psi FROM m JOIN psi USING (model_version, month)
+"""

@@ -148,9 +148,13 @@ def assembled_risk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select("event_id", vector_to_array("features").alias("features"))
 
 
+# Version of the derived gap table's rules; a new version builds a new table.
+GAPS_LAYOUT = "gaps-1"
+
+
 def time_to_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward gaps, written once as a derived table and reused after."""
-    path = job_dir(spark, "time_to_next_event", data_dir)
+    path = job_dir(spark, f"time_to_next_event/{GAPS_LAYOUT}", data_dir)
     h = _history(spark, data_dir)
     return materialize(spark, path, lambda: forward_gaps(h)).select(
         "event_id", "event_time", "location", "event_type", "gap_seconds")
@@ -169,7 +173,7 @@ SELECT event_id, event_time, location, event_type, CAST(coalesce(gap, 0) AS BIGI
 
 def event_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and type with a next event: gap count, mean and median seconds."""
-    path = job_dir(spark, "time_to_next_event", data_dir)
+    path = job_dir(spark, f"time_to_next_event/{GAPS_LAYOUT}", data_dir)
     h = _history(spark, data_dir)
     return gap_stats(materialize(spark, path, lambda: forward_gaps(h)))
 

@@ -298,7 +298,9 @@ def train_risk_mlp(history: DataFrame) -> DataFrame:
     rows = (with_canonical(spread(history.where(F.col("is_anomaly").isNotNull()
                                                 & F.col("event_time").isNotNull())))
             .withColumn("label", F.col("is_anomaly").cast("double"))
-            .withColumn("month", F.month("event_time").cast("double")))
+            .withColumn("month", F.month("event_time").cast("double"))
+            .select(*[f"{c}_c" for c in CATEGORIES], "month", "label")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORIES] + ["month"],
                                 outputCol="features")
@@ -306,18 +308,21 @@ def train_risk_mlp(history: DataFrame) -> DataFrame:
                                          maxIter=100)
     model = Pipeline(stages=indexers() + [assembler, mlp]).fit(train)
     auc = holdout_auc(model.transform(test))
-    return _one_row(spark, {"n_train": train.count(), "n_test": test.count(), "auc": auc},
-                    "n_train bigint, n_test bigint, auc double")
+    sizes = {"n_train": train.count(), "n_test": test.count()}
+    rows.unpersist()
+    return _one_row(spark, {**sizes, "auc": auc}, "n_train bigint, n_test bigint, auc double")
 
 
 def cluster_events(history: DataFrame, k: int = 2) -> DataFrame:
     """k-means over the three category indexes; sizes and silhouette."""
     spark = history.sparkSession
-    rows = with_canonical(spread(history))
+    rows = (with_canonical(spread(history)).select(*[f"{c}_c" for c in CATEGORIES])
+            .persist(StorageLevel.MEMORY_AND_DISK))
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCol="features")
     km = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=indexers() + [assembler, km]).fit(rows)
     clustered = model.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.unpersist()
     sil = silhouette(clustered)
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_events")).collect()
     clustered.unpersist()
@@ -360,7 +365,7 @@ def train_seasonal_boosting(history: DataFrame, max_iter: int = 100) -> DataFram
     """
     spark = history.sparkSession
     rows, feats = seasonal_rows(history)
-    rows = spread(rows)
+    rows = spread(rows.select(*feats, "label")).persist(StorageLevel.MEMORY_AND_DISK)
     train, val, test = rows.randomSplit([0.75, 0.15, 0.10], seed=530)
     fit_rows = (train.withColumn("is_val", F.lit(False))
                 .unionByName(val.withColumn("is_val", F.lit(True))))
@@ -372,8 +377,10 @@ def train_seasonal_boosting(history: DataFrame, max_iter: int = 100) -> DataFram
     scored = model.transform(test)
     conf = confusion_by(scored, [], "prediction", "label").collect()[0]
     err = error_metrics_by(scored, [], "prediction", "label").collect()[0]
+    sizes = (train.count(), val.count(), test.count())
+    rows.unpersist()
     return _one_row(spark, {
-        "n_train": train.count(), "n_val": val.count(), "n_test": test.count(),
+        "n_train": sizes[0], "n_val": sizes[1], "n_test": sizes[2],
         "accuracy": conf["accuracy"], "precision": conf["precision"],
         "recall": conf["recall"], "f1": conf["f1"],
         "mae": err["mae"], "mse": err["mse"], "r2": err["r2"]},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiflow.session import job_dir
 
 # Rows that one window partition of a distributed ranking holds on average.
-RANK_BUCKET_ROWS = 20_000
+RANK_BUCKET_ROWS = 2_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ PROFILE_SIZE = 64
 TEMPERATURES = {"source": 0.7, "lang": 0.9, "topic": 0.95}
 # Raking ends when no share is off its target by more than this part of it.
 TOLERANCE = 1e-4
-MOST_SWEEPS = 60
+MOST_SWEEPS = 25
 
 
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,8 +8,8 @@ connected components of the confirmed links form the groups.
 
 In a band's bucket every text is compared with the smallest one. Most buckets
 then lie in one component and are done. In the others, the texts of different
-components are compared in blocks, so that no link between two of them is
-lost to a smallest text that happens to match neither.
+components are compared in blocks on their full shingle sets, so that no link
+between two of them is lost to a smallest text that happens to match neither.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ HASHES = BANDS * BAND_ROWS
 SIMILARITY_PERCENT = 75
 # A pair at the similarity sought has an estimate this low once in 10 million.
 LEAST_ESTIMATE = 0.60
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 
 _draw = np.random.default_rng(20240501)
 _FACTOR = _draw.integers(0, 2 ** 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -78,27 +78,36 @@ def _alike(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _confirmed(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in pairs:
-        keep = []
-        for x, y in zip(batch["shingles_a"], batch["shingles_b"]):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
+        keep = [_similar(x, y) for x, y in zip(batch["shingles_a"], batch["shingles_b"])]
         yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
+def _similar(x: bytes, y: bytes) -> bool:
+    """Whether two shingle sets reach the similarity sought."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
+
+
 def _across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of two blocks of a bucket that lie in different components and look alike."""
-    group = group.sort_values("doc_id")
+    """Links that join different components within two blocks of a bucket.
+
+    Pairs that earlier links already connect are passed over, so there are
+    fewer links than texts however alike the texts are.
+    """
     signs = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, HASHES)
-    ids, parts, own = (group[c].to_numpy() for c in ("doc_id", "component_id", "own"))
-    found = []
+    ids, parts, own, sets = (group[c].to_numpy() for c in ("doc_id", "component_id", "own", "shingles"))
+    parts, two_blocks = parts.copy(), group["left"].iat[0] != group["right"].iat[0]
+    links = []
     for i in range(1, len(ids)):
         near = (signs[:i] == signs[i]).mean(axis=1) >= LEAST_ESTIMATE
-        near &= parts[:i] != parts[i]
-        if group["left"].iat[0] != group["right"].iat[0]:
+        if two_blocks:
             near &= own[:i] != own[i]
-        found += [(ids[i], ids[j]) for j in np.flatnonzero(near)]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        for j in np.flatnonzero(near):
+            if parts[i] != parts[j] and _similar(sets[i], sets[j]):
+                parts[parts == parts[j]] = parts[i]
+                links.append((ids[i], ids[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
@@ -109,13 +118,10 @@ def _both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that reach the similarity on their full shingle sets."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(texts.mapInPandas(_sets, "doc_id long, shingles binary"), "shingle_sets")
-    return stored(_both(pairs, sets, "shingles").mapInPandas(_confirmed, "a long, b long"),
-                  "near_duplicate_links")
+def _shingle_sets(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents that ``members`` names."""
+    texts = documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stored(texts.mapInPandas(_sets, "doc_id long, shingles binary"), "shingle_sets")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -142,7 +148,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     starred = (members.join(buckets, "bucket").where("doc_id <> first")
                .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
     pairs = stored(_both(starred, texts, "signature").mapInPandas(_alike, "a long, b long"), "pairs")
-    links = _links(documents, pairs)
+    sets = _shingle_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = stored(_both(pairs, sets, "shingles").mapInPandas(_confirmed, "a long, b long"), "near_duplicate_links")
     parts = stored(connected_components(links), "components")
 
     placed = (members.join(buckets.where("size > 2").select("bucket"), "bucket")
@@ -151,11 +158,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     mixed = (placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .where("low < high").select("bucket"))
     open_members = stored(placed.join(mixed, "bucket"), "open_buckets")
-    compared = (block_pairs(open_members.join(texts.select("doc_id", "signature"), "doc_id"),
-                            "bucket", "doc_id", BLOCK_TEXTS)
-                .groupBy("bucket", "left", "right").applyInPandas(_across, "a long, b long"))
-    more = stored(compared.distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    parts = stored(connected_components(links.union(_links(documents, more))), "components")
+    described = open_members.join(texts.select("doc_id", "signature"), "doc_id").join(
+        _shingle_sets(documents, open_members), "doc_id")
+    more = stored(block_pairs(described, "bucket", "doc_id", BLOCK_TEXTS).groupBy("bucket", "left", "right")
+                  .applyInPandas(_across, "a long, b long"), "near_duplicate_links")
+    parts = stored(connected_components(links.union(more)), "components")
 
     firsts = (texts.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("content", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions import MONTH_NAMES, canonical, seasonal_bumps, severity_score
 from epiflow.ml.features import (
-    AS_OF, CATEGORIES, as_plain_numbers, indexers, risk_stages, risk_training_rows,
+    AS_OF, CATEGORIES, as_plain_numbers, indexers, risk_pipeline, risk_stages, risk_training_rows,
     with_canonical,
 )
 from epiflow.ml.registry import ModelRegistry
@@ -206,6 +206,23 @@ def train_risk_model(history: DataFrame, registry: ModelRegistry | None = None,
     return out
 
 
+def publish_risk_model(history: DataFrame, registry: ModelRegistry, as_of: str = AS_OF,
+                       max_depth: int = 5, max_bins: int = 64) -> str:
+    """Fit the risk model once on the whole labelled history and publish it."""
+    model = risk_pipeline("standard", "gbt", maxDepth=max_depth, maxBins=max_bins).fit(
+        spread(risk_training_rows(history, as_of)))
+    return registry.publish(model, {"note": "single fit"})
+
+
+def tune_light_forest(history: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """50-tree forest over two depths and two bin counts with two folds; not scaled."""
+    spark = history.sparkSession
+    _, grid, cv_model, clf, test_auc = tune_risk_model(
+        history, "forest", None, {"maxDepth": (5, 10), "maxBins": (16, 32)}, as_of, folds=2, num_trees=50)
+    return _grid_rows(spark, grid, cv_model, clf, {"maxDepth": 0, "maxBins": 0}, test_auc,
+                      "max_depth int, max_bins int, mean_cv_auc double, is_best boolean, test_auc double")
+
+
 def train_risk_forest(history: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """100-tree forest grid over depth, bins and impurity; min-max scaled."""
     spark = history.sparkSession

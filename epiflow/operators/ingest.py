@@ -38,6 +38,8 @@ EVENT_FIELDS = (
 TYPE_TOPICS = ("hospital_admission", "emergency_incident", "vaccination")
 SEVERITY_TOPICS = ("low", "medium", "high")
 CATCH_ALL_TOPIC = "general_events"
+# Text that no record holds; see decode_messages.
+END_MARKER = "end-of-record-5f0c2e"
 
 
 def decode_messages(msgs: DataFrame, value_col: str = "value") -> DataFrame:
@@ -46,8 +48,14 @@ def decode_messages(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     For each field F: ``F`` (the text when the value is a JSON string, else
     null) and ``F__ok`` (absent or a string: the field does not reject).
     """
-    v = F.try_parse_json(F.col(value_col))
-    out = msgs.withColumn("__v", v)
+    # of repeated keys the last one counts, as in most JSON readers
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # the parser stops after one value and takes any text behind it; in a list
+    # that must end with the marker, such text is an error or a further element
+    text = F.col(value_col)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARKER}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
+    out = msgs.withColumn("__v", F.when(whole & ~text.contains(END_MARKER), F.variant_get(listed, "$[0]", "variant")))
     vv = F.col("__v")
     out = out.withColumn("is_object", F.coalesce(
         F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False)))

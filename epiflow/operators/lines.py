@@ -38,10 +38,14 @@ def key_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def reduce_key_counts(pairs: DataFrame, line_col: str = "line",
                       weighted: bool = False) -> DataFrame:
-    """Count ``key<TAB>value`` lines per key; ``weighted`` sums the values."""
-    parts = F.split(F.col(line_col), "\t", 2)
-    kv = pairs.select(parts.getItem(0).alias("key"),
-                      F.get(parts, 1).try_cast("bigint").alias("v"))
+    """Count ``key<TAB>value`` lines per key; ``weighted`` sums the values.
+
+    White space around a line is dropped. Lines that then do not hold exactly
+    one tab, such as those with an empty key, are not counted.
+    """
+    parts = F.split(F.regexp_replace(line_col, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), "\t", -1)
+    kv = pairs.where(F.size(parts) == 2).select(parts.getItem(0).alias("key"),
+                                                parts.getItem(1).try_cast("bigint").alias("v"))
     agg = F.sum("v") if weighted else F.count(F.lit(1))
     return kv.groupBy("key").agg(agg.cast("bigint").alias("count"))
 

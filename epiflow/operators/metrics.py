@@ -63,7 +63,7 @@ def auc_by(df: DataFrame, group: list[str], score: str, label: str,
                                    F.sum(credit).alias("credit"),
                                    *[F.sum(name).alias(name) for name in extra])
     return res.select(*group, (F.col("n_pos") + F.col("n_neg")).alias("n"), "n_pos", "n_neg",
-                      F.try_divide(F.col("credit"), F.col("n_pos") * F.col("n_neg")).alias("auc"),
+                      F.try_divide(F.col("credit"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc"),
                       *extra.keys())
 
 

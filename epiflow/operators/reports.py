@@ -107,20 +107,18 @@ def location_severity_counts(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matrices
 
-def pivot_counts(df: DataFrame, row: str, col: str, values: list,
-                 fill_zero: bool = False) -> DataFrame:
+def pivot_counts(df: DataFrame, row: str, col: str, values: list) -> DataFrame:
     """Row-by-column count matrix with one column per given value.
 
-    Written as conditional counts in one aggregate (no second pass to find
-    the values). Rows whose column value is not listed still make their
-    row exist. Empty cells are null, or 0 with ``fill_zero``.
+    Pairs are counted first, so the work per event does not grow with the
+    number of columns. Rows whose column value is not listed still make their
+    row exist. Empty cells are null.
     """
-    key = canonical(col)
-    aggs = []
-    for v in values:
-        n = F.count_if(key == F.lit(v))
-        aggs.append((n if fill_zero else F.when(n > 0, n)).cast("bigint").alias(str(v)))
-    return df.groupBy(canonical(row).alias(row)).agg(*aggs)
+    pairs = df.groupBy(canonical(row).alias(row), canonical(col).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_count"))
+    cells = F.map_from_entries(F.collect_list(F.when(F.col("_value").isNotNull(), F.struct("_value", "_count"))))
+    return pairs.groupBy(row).agg(cells.alias("_cells")).select(
+        row, *[F.try_element_at("_cells", F.lit(v)).alias(str(v)) for v in values])
 
 
 def type_severity_pivot(df: DataFrame) -> DataFrame:
@@ -135,25 +133,23 @@ def type_location_pivot(df: DataFrame, locations: list | None = None) -> DataFra
 
 
 def dense_pair_counts(df: DataFrame, row: str, col: str, row_key: Column,
-                      col_key: Column, cols: list | None = None) -> DataFrame:
+                      col_key: Column) -> DataFrame:
     """Long-form dense grid: every occurring row value x every column value.
 
-    Counts are aggregated per pair first; each row value then carries a
-    small map of its column counts, and the grid is produced by exploding
-    the (bounded) list of column values against that map, so no join is
-    needed and missing pairs come out as 0.
+    The grid combines the distinct values of both columns, as its definition
+    asks; the pair counts are then joined to it, and missing pairs are 0.
     """
-    base = df.select(row_key.alias(row), col_key.alias(col)).where(
-        F.col(row).isNotNull() & F.col(col).isNotNull())
-    if cols is None:
-        cols = distinct_values(base, col)
-    pairs = base.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
-    per_row = pairs.groupBy(row).agg(
-        F.map_from_entries(F.collect_list(F.struct(col, "count"))).alias("m"))
-    grid = F.array(*[F.lit(v) for v in cols]) if cols else F.array().cast("array<string>")
-    return (per_row.select(row, "m", F.explode(grid).alias(col))
-            .select(row, col, F.coalesce(F.element_at("m", F.col(col)),
-                                         F.lit(0)).cast("bigint").alias("count")))
+    pairs = (df.select(row_key.alias(row), col_key.alias(col))
+             .where(F.col(row).isNotNull() & F.col(col).isNotNull())
+             .groupBy(row, col).agg(F.count(F.lit(1)).alias("count")))
+    grid = pairs.select(row).distinct().crossJoin(pairs.select(col).distinct())
+    return (grid.join(pairs, [row, col], "left")
+            .select(row, col, F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+
+
+def type_severity_crosstab(df: DataFrame) -> DataFrame:
+    return dense_pair_counts(df, "event_type", "severity",
+                             canonical("event_type"), canonical("severity"))
 
 
 def location_type_crosstab(df: DataFrame) -> DataFrame:

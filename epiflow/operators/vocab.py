@@ -1,9 +1,7 @@
-"""Bounded vocabularies for pivots, dense grids and dummy columns.
+"""The distinct values that pivots and dummy columns turn into columns.
 
-A pivot or a dummy column per value needs the values up front. They are
-found with one distributed aggregate and brought to the driver only after
-checking that there are at most ``max_values`` of them, the same guard
-Spark applies to an open pivot.
+Column names are part of a plan, so the values have to reach the driver. They
+are found with one distributed aggregate; results in long form do not need them.
 """
 
 from __future__ import annotations
@@ -11,34 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_VALUES = 10_000
 
-
-def distinct_values(df: DataFrame, col: str | Column, max_values: int = MAX_VALUES,
-                    drop_null: bool = True) -> list:
-    """Sorted distinct values of a column, refusing unbounded vocabularies."""
+def distinct_values(df: DataFrame, col: str | Column) -> list:
+    """Sorted distinct non-null values of a column."""
     c = F.col(col) if isinstance(col, str) else col
-    vals = df.select(c.alias("v")).distinct()
-    if drop_null:
-        vals = vals.where(F.col("v").isNotNull())
-    rows = vals.orderBy("v").limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values; pass them explicitly")
-    return [r["v"] for r in rows]
+    values = df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
+    return [r["v"] for r in values.orderBy("v").collect()]
 
 
-def vocabularies(df: DataFrame, cols: dict[str, Column], max_values: int = MAX_VALUES) -> dict[str, list]:
+def vocabularies(df: DataFrame, cols: dict[str, Column]) -> dict[str, list]:
     """Sorted distinct non-null values of several columns in one pass."""
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("k"), expr.cast("string").alias("v"))
         for name, expr in cols.items()])).alias("p")).select("p.k", "p.v")
-    rows = (pairs.where(F.col("v").isNotNull()).distinct()
-            .limit(max_values * len(cols) + 1).collect())
     out = {name: [] for name in cols}
-    for r in rows:
+    for r in pairs.where(F.col("v").isNotNull()).distinct().orderBy("k", "v").collect():
         out[r["k"]].append(r["v"])
-    for name, values in out.items():
-        if len(values) > max_values:
-            raise ValueError(f"more than {max_values} distinct values in {name}")
-        values.sort()
     return out

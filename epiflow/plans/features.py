@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.ml.features import TIME_FEATURES, risk_stages, risk_training_rows
+from epiflow.ml.features import CATEGORIES, TIME_FEATURES, indexers, one_hot, risk_scoring_rows
 from epiflow.ml.features import risk_features as add_risk_features
 from epiflow.operators import encode
 from epiflow.operators.gaps import forward_gaps, gap_stats
 from epiflow.plans.common import canon_sql, date_sql, table, utc_sql
-from epiflow.session import job_dir
+from epiflow.session import files_tag, job_dir
 from epiflow.sources.files import materialize
 
 C = canon_sql
@@ -141,10 +142,13 @@ STANDARD_SCALED_FEATURES_SQL = _TF_SQL + "SELECT event_id, " + ", ".join(
 
 
 def assembled_risk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk model's input vector: one-hot categories and standardized
-    time features, fitted over the labelled, timed history."""
-    rows = risk_training_rows(_history(spark, data_dir))
-    model = Pipeline(stages=risk_stages("standard")).fit(rows)
+    """The risk model's input vector of every timed event: one-hot categories
+    as they are, then the four time features, centred and scaled."""
+    rows = risk_scoring_rows(_history(spark, data_dir).where(F.col("event_time").isNotNull()))
+    times = VectorAssembler(inputCols=list(TIME_FEATURES), outputCol="times")
+    scaled = StandardScaler(inputCol="times", outputCol="scaled_times", withMean=True, withStd=True)
+    joined = VectorAssembler(inputCols=[*(f"{c}_vec" for c in CATEGORIES), "scaled_times"], outputCol="features")
+    model = Pipeline(stages=[*indexers(), one_hot(), times, scaled, joined]).fit(rows)
     return model.transform(rows).select("event_id", vector_to_array("features").alias("features"))
 
 
@@ -152,11 +156,16 @@ def assembled_risk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 GAPS_LAYOUT = "gaps-1"
 
 
+def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The derived gap table, built anew when the files of the history have changed."""
+    state = files_tag(spark, f"{data_dir.rstrip('/')}/event_history.parquet")
+    path = job_dir(spark, f"time_to_next_event/{GAPS_LAYOUT}/{state}", data_dir)
+    return materialize(spark, path, lambda: forward_gaps(_history(spark, data_dir)))
+
+
 def time_to_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward gaps, written once as a derived table and reused after."""
-    path = job_dir(spark, f"time_to_next_event/{GAPS_LAYOUT}", data_dir)
-    h = _history(spark, data_dir)
-    return materialize(spark, path, lambda: forward_gaps(h)).select(
+    return _gaps(spark, data_dir).select(
         "event_id", "event_time", "location", "event_type", "gap_seconds")
 
 
@@ -173,9 +182,7 @@ SELECT event_id, event_time, location, event_type, CAST(coalesce(gap, 0) AS BIGI
 
 def event_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and type with a next event: gap count, mean and median seconds."""
-    path = job_dir(spark, f"time_to_next_event/{GAPS_LAYOUT}", data_dir)
-    h = _history(spark, data_dir)
-    return gap_stats(materialize(spark, path, lambda: forward_gaps(h)))
+    return gap_stats(_gaps(spark, data_dir))
 
 
 EVENT_GAP_STATS_SQL = _GAPS_SQL + """

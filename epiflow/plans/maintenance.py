@@ -9,13 +9,16 @@ from epiflow.functions import SEVERITY_LEVELS, canonical, parse_event_time
 from epiflow.operators.ingest import normalize_stored_events
 from epiflow.operators.reports import count_by
 from epiflow.plans.common import table
-from epiflow.session import job_dir
+from epiflow.session import job_dir, list_dir
 from epiflow.sources.store import append_batch
 
 # Event types the routing and reports know by name.
 KNOWN_TYPES = ("hospital_admission", "emergency_incident", "vaccination", "health_mention",
                "general_health_report", "pharmacy_sale")
 
+BACKFILL_SCHEMA = ("source_event_id long, event_type string, event_ts string, location string, severity string, "
+                   "details string, date date")
+
 
 def _checks(df: DataFrame, name: str, rules: dict[str, Column]) -> DataFrame:
     """One aggregate pass: rows failing each rule, as ``(table, check, ...)``."""
@@ -82,20 +85,21 @@ def backfill_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     none. Those days' history events are shaped as store rows (time as
     text, as the store keeps it), appended to a store backfill folder, and
     the job returns per missed day and canonical type the number of events
-    backfilled.
+    backfilled. Days that an earlier run has backfilled are not missed any
+    more, so a second run adds and returns nothing.
     """
     h = table(spark, data_dir, "event_history").where(F.col("event_time").isNotNull())
     stored = normalize_stored_events(table(spark, data_dir, "stored_events"))
-    stored_days = stored.where(F.col("event_time").isNotNull()).select(
-        F.to_date("event_time").alias("date")).distinct()
-    hist = h.withColumn("date", F.to_date("event_time"))
-    missed = hist.join(stored_days, "date", "left_anti")
-    rows = missed.select(
-        F.col("event_id").alias("source_event_id"), "date", "event_type",
+    days = stored.where(F.col("event_time").isNotNull()).select(F.to_date("event_time").alias("date"))
+    store = f"{job_dir(spark, 'backfill_event_store', data_dir)}/store"
+    earlier = [name for name in list_dir(spark, store) if name.startswith("batch_id=")]
+    for name in earlier:
+        days = days.union(spark.read.schema(BACKFILL_SCHEMA).parquet(f"{store}/{name}").select("date"))
+    rows = h.withColumn("date", F.to_date("event_time")).join(days.distinct(), "date", "left_anti").select(
+        F.col("event_id").alias("source_event_id"), "event_type",
         F.date_format("event_time", "yyyy-MM-dd HH:mm:ss").alias("event_ts"),
-        "location", "severity", "details")
-    base = job_dir(spark, "backfill_event_store", data_dir, fresh=True)
-    append_batch(rows, f"{base}/store", 0, partition_by=["date"])
-    written = spark.read.parquet(f"{base}/store/batch_id=0")
+        "location", "severity", "details", "date")
+    append_batch(rows, store, len(earlier))
+    written = spark.read.schema(BACKFILL_SCHEMA).parquet(f"{store}/batch_id={len(earlier)}")
     return (count_by(written, {"date": F.col("date"), "event_type": canonical("event_type")})
             .withColumnRenamed("count", "n_backfilled"))

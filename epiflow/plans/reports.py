@@ -136,6 +136,21 @@ WITH r AS (SELECT {C('location')} AS location, {C('event_type')} AS event_type
 LOCATION_TYPE_CROSSTAB_SQL = _PAIRS_SQL + "SELECT location, event_type, CAST(count AS BIGINT) AS count FROM g"
 
 
+def type_severity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense event type x severity counts in long form, 0 for pairs that never occur."""
+    return reports.type_severity_crosstab(_history(spark, data_dir))
+
+
+TYPE_SEVERITY_CROSSTAB_SQL = f"""
+WITH r AS (SELECT {C('event_type')} AS event_type, {C('severity')} AS severity
+           FROM event_history WHERE event_type IS NOT NULL AND severity IS NOT NULL),
+     t AS (SELECT DISTINCT event_type FROM r), s AS (SELECT DISTINCT severity FROM r),
+     c AS (SELECT event_type, severity, count(*) AS n FROM r GROUP BY 1, 2)
+SELECT event_type, severity, coalesce(n, 0) AS count
+FROM t CROSS JOIN s LEFT JOIN c USING (event_type, severity)
+"""
+
+
 def location_type_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each event type within each location (dense; shares of a location sum to 1)."""
     return reports.location_type_proportions(_history(spark, data_dir))

@@ -23,13 +23,13 @@ from epiflow.streaming import (
 )
 
 C = canon_sql
-MESSAGES_FILE = "event_messages.parquet"
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic as a stream: the record table replayed as files."""
+    """The raw topic as a stream: the record table, one file or a folder of them, replayed."""
     use_utc(spark)
-    return read_topic_stream(spark, data_dir, file_name=MESSAGES_FILE)
+    # as a pattern, since a plain path of a stream has to be a folder
+    return read_topic_stream(spark, f"{data_dir.rstrip('/')}/event_messages.parque[t]")
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> dict:
@@ -122,12 +122,12 @@ def risk_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
 
 
 def ensure_risk_model(spark: SparkSession, data_dir: str) -> ModelRegistry:
-    """The registry, after the risk training job has published a version."""
-    from epiflow.ml.training import train_risk_model
+    """The registry, with one fit of the risk model published if it was empty."""
+    from epiflow.ml.training import publish_risk_model
 
     reg = risk_registry(spark, data_dir)
     if reg.latest_version() is None:
-        train_risk_model(table(spark, data_dir, "event_history"), reg).collect()
+        publish_risk_model(table(spark, data_dir, "event_history"), reg)
     return reg
 
 

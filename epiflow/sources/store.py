@@ -10,10 +10,12 @@ batch can be recognised.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.session import path_exists
+from epiflow.session import move_path, path_exists
 
 # The five stored event fields, in store order.
 STORE_COLUMNS = ("event_type", "event_time", "location", "severity", "details")
@@ -43,18 +45,23 @@ def append_batch(df: DataFrame, path: str, batch_id: int,
                  partition_by: list[str] | None = None) -> bool:
     """Append one micro-batch to a Parquet folder exactly once.
 
-    The batch goes to ``<path>/batch_id=<n>``. If that folder already holds
-    a complete write (its ``_SUCCESS`` marker) the batch is a replay after
-    a restart and is skipped. Returns whether anything was written.
+    The batch is written to a hidden folder first and becomes
+    ``<path>/batch_id=<n>`` with one rename, so readers see all of it or
+    nothing. If that folder is complete, the batch is a replay after a restart
+    and is skipped; an incomplete one is kept under ``_unfinished``, which
+    readers pass over. Returns whether anything was written.
     """
     spark = df.sparkSession
-    target = f"{path}/batch_id={int(batch_id)}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    name, attempt = f"batch_id={int(batch_id)}", uuid.uuid4().hex[:12]
+    if path_exists(spark, f"{path}/{name}/_SUCCESS"):
         return False
-    writer = df.write.mode("append")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{path}/_writing/{attempt}")
+    if path_exists(spark, f"{path}/{name}"):
+        move_path(spark, f"{path}/{name}", f"{path}/_unfinished/{attempt}")
+    move_path(spark, f"{path}/_writing/{attempt}", f"{path}/{name}")
     return True
 
 

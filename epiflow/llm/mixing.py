@@ -55,7 +55,7 @@ def with_topics(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
         array_to_vector(F.zip_with("profile", "mean", lambda p, m: p - m)).alias("features"))
     if profiled.isEmpty():
         return centred.drop("features").withColumn("topic", F.lit(0))
-    model = KMeans(k=topics, initMode="random", maxIter=10, seed=5, predictionCol="topic").fit(centred)
+    model = KMeans(k=topics, initMode="random", maxIter=10, seed=5, predictionCol="topic", solver="row").fit(centred)
     return model.transform(centred).drop("features")
 
 

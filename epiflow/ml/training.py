@@ -33,6 +33,7 @@ from epiflow.operators.encode import dummy_columns
 from epiflow.operators.gaps import forward_gaps
 from epiflow.operators.metrics import auc_by, confusion_by, error_metrics_by
 from epiflow.operators.partitioning import spread
+from epiflow.operators.splits import split_parts
 from epiflow.session import work_root
 
 SEED = 42
@@ -104,7 +105,7 @@ def train_anomaly_forest(history: DataFrame, model_path: str | None = None):
     """
     spark = history.sparkSession
     rows = anomaly_rows(history).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_parts(rows, (0.8, 0.2), SEED)
     bins = max(32, _max_categories(train, CATEGORIES))
     model = anomaly_forest_pipeline(bins).fit(train)
     if model_path:
@@ -177,7 +178,7 @@ def tune_risk_model(history: DataFrame, kind: str = "gbt", scaler: str = "standa
     spark = history.sparkSession
     # grid fits run concurrently, so the input keeps its own partitioning
     rows = risk_training_rows(history, as_of)
-    train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_parts(rows, (0.8, 0.2), SEED)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     if kind == "gbt":
         clf = GBTClassifier(maxIter=20, stepSize=0.1, seed=SEED, labelCol="label")
@@ -238,7 +239,7 @@ def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200)) -> DataFra
     """Forest on the three category indexes over depth, bins and tree count."""
     spark = history.sparkSession
     rows = anomaly_rows(history, spread_rows=False)
-    train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_parts(rows, (0.8, 0.2), SEED)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     idx_cols = [f"{c}_idx" for c in CATEGORIES]
     assembler = VectorAssembler(inputCols=[f"{c}_num" for c in idx_cols], outputCol="features")
@@ -274,7 +275,7 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
     """
     spark = history.sparkSession
     rows = spread(risk_training_rows(history, as_of))
-    train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_parts(rows, (0.8, 0.2), SEED)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(data, params):
@@ -316,9 +317,9 @@ def train_risk_mlp(history: DataFrame) -> DataFrame:
                                                 & F.col("event_time").isNotNull())))
             .withColumn("label", F.col("is_anomaly").cast("double"))
             .withColumn("month", F.month("event_time").cast("double"))
-            .select(*[f"{c}_c" for c in CATEGORIES], "month", "label")
+            .select("event_id", *[f"{c}_c" for c in CATEGORIES], "month", "label")
             .persist(StorageLevel.MEMORY_AND_DISK))
-    train, test = rows.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = split_parts(rows, (0.8, 0.2), SEED)
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORIES] + ["month"],
                                 outputCol="features")
     mlp = MultilayerPerceptronClassifier(layers=[4, 10, 5, 2], seed=SEED, labelCol="label",
@@ -382,8 +383,8 @@ def train_seasonal_boosting(history: DataFrame, max_iter: int = 100) -> DataFram
     """
     spark = history.sparkSession
     rows, feats = seasonal_rows(history)
-    rows = spread(rows.select(*feats, "label")).persist(StorageLevel.MEMORY_AND_DISK)
-    train, val, test = rows.randomSplit([0.75, 0.15, 0.10], seed=530)
+    rows = spread(rows.select("event_id", *feats, "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    train, val, test = split_parts(rows, (0.75, 0.15, 0.10), 530)
     fit_rows = (train.withColumn("is_val", F.lit(False))
                 .unionByName(val.withColumn("is_val", F.lit(True))))
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -421,7 +422,7 @@ def train_neural_best_f1(history: DataFrame, candidates=(10, 50, 100, 200),
         "label": F.col("is_anomaly").cast("double"),
         "type_key": F.col("event_type"), "loc_key": F.col("location")})
     rows, dummies = _dummy_frame(base, ["type_key", "loc_key"])
-    train, val, test = rows.randomSplit([0.75, 0.15, 0.10], seed=530)
+    train, val, test = split_parts(rows, (0.75, 0.15, 0.10), 530)
     st = train.agg(F.avg("sev").alias("m"), F.stddev_samp("sev").alias("s")).collect()[0]
     mean, sd = (st["m"] or 0.0), (st["s"] or 0.0)
 

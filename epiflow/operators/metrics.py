@@ -135,9 +135,7 @@ def flag_by_threshold(df: DataFrame, group: list[str], score: str, q: float = 0.
         thresholds = df.groupBy(*group).agg(
             F.percentile_approx(_c(score), F.lit(q), F.lit(accuracy)).cast("double").alias("threshold"))
     else:
-        # at most MAX_GROUPS rows, checked when they are computed
-        thresholds = F.broadcast(
-            exact_percentile_by(df, group, score, q).withColumnRenamed("value", "threshold"))
+        thresholds = exact_percentile_by(df, group, score, q).withColumnRenamed("value", "threshold")
     # null-safe: a null group key is a group of its own
     cond = [df[g].eqNullSafe(thresholds[g]) for g in group]
     out = df.join(thresholds, cond, "left").drop(*[thresholds[g] for g in group])

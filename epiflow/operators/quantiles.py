@@ -2,158 +2,82 @@
 
 Spark's ``percentile`` keeps a count per distinct value of each group in a
 single task, which is fine for a few thousand distinct values and fatal
-for a continuous score over billions of rows. This operator finds the two
-order statistics around position ``(n - 1) q`` of each group by narrowing
-a value band:
-
-1. count each group (one aggregate; groups must be few);
-2. ask a Greenwald-Khanna sketch (``percentile_approx``) for values just
-   below and just above the target ranks within the current band;
-3. count, exactly, the rows below the new band and inside it, and keep
-   the band only if the target ranks provably fall inside;
-4. repeat until each band holds at most ``band_limit`` distinct values
-   (estimated with HyperLogLog in the same passes), then bring the band's
-   distinct values and counts to the driver and read off the exact values,
-   interpolating linearly. Integer data with few distinct values needs no
-   narrowing at all.
-
-Every pass is a distributed scan with map-side aggregation; the driver
-only ever sees per-group counts and one bounded band.
+for a continuous score over billions of rows. Here the rows are first
+reduced to one per group and distinct value, and cut points divide the
+values into ranges that hold about equally many of those rows. A summary
+with one row per group and range tells which ranges hold a percentile, and
+a running count goes through the values of these ranges only.
+
+Groups may be of any number and size; the driver receives the cut points.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import or_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MAX_GROUPS = 10_000
+from epiflow.session import work_root
+
+RANGES = 256
+
+
+def _ranks(q: float, total: Column) -> tuple[Column, Column, Column]:
+    """The two ranks around position (total - 1) q, and the way from one to the other."""
+    position = (total - 1) * F.lit(float(q))
+    low = F.floor(position)
+    return low, F.least(low + 1, total - 1), position - low
 
 
-def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float,
-                        band_limit: int = 200_000, accuracy: int = 10_000,
-                        max_rounds: int = 8) -> DataFrame:
-    """``group + [value]``: the q-th percentile of ``col`` per group,
-    linearly interpolated at position (n - 1) q over non-null values.
+def exact_percentiles_by(df: DataFrame, group: list[str], col: str, percentiles: dict[str, float],
+                         ranges: int = RANGES) -> DataFrame:
+    """``group`` and one column for each entry (name: share) of ``percentiles``.
 
-    ``band_limit`` bounds the distinct values of all final bands together
-    (shared among the groups, at least 1,000 each), which bounds what the
-    driver receives.
+    Linearly interpolated at position (n - 1) q over the non-null values of
+    ``col``. A null key is a group of its own; a group without values has no row.
     """
     if not group:
-        res = exact_percentile_by(df.withColumn("__all", F.lit(0)), ["__all"], col, q,
-                                  band_limit, accuracy, max_rounds)
-        return res.drop("__all")
-    spark = df.sparkSession
-    base = (df.select(*group, F.col(col).cast("double").alias("__v"))
-            .where(F.col("__v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
-    key_fields = [df.schema[g] for g in group]
-    bracket_schema = T.StructType([*key_fields, T.StructField("__lo", T.DoubleType()),
-                                   T.StructField("__hi", T.DoubleType())])
-
-    def with_brackets(rows) -> DataFrame:
-        """Rows of ``base`` whose group has a bracket, with that bracket.
-
-        The bracket table has one row per group (at most MAX_GROUPS), so it
-        is broadcast.
-        """
-        b = F.broadcast(spark.createDataFrame(rows, bracket_schema))
-        cond = [base[g].eqNullSafe(b[g]) for g in group]
-        return base.join(b, cond, "inner").select(*[base[g] for g in group], "__v", "__lo", "__hi")
-
-    def inside(lo, hi):
-        return ((F.col(lo).isNull() | (F.col("__v") >= F.col(lo)))
-                & (F.col(hi).isNull() | (F.col("__v") <= F.col(hi))))
-
-    try:
-        counts = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
-                                           F.approx_count_distinct("__v", 0.02).alias("nd"))
-                  .limit(MAX_GROUPS + 1).collect())
-        if len(counts) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups")
-        per_group_limit = max(1_000, band_limit // max(1, len(counts)))
-        state = {}
-        for r in counts:
-            n = r["n"]
-            pos = (n - 1) * q
-            k0 = int(math.floor(pos))
-            state[tuple(r[g] for g in group)] = {
-                "k0": k0, "k1": min(k0 + 1, n - 1), "frac": pos - k0, "lo": None, "hi": None,
-                "below": 0, "size": n, "levels": r["nd"], "margin": 2.0 / accuracy}
-
-        for _ in range(max_rounds):
-            # 1.1: head room for the distinct-count estimate
-            wide = [k for k, st in state.items() if 1.1 * st["levels"] > per_group_limit]
-            if not wide:
-                break
-            band = with_brackets([(*k, state[k]["lo"], state[k]["hi"]) for k in wide]).where(
-                inside("__lo", "__hi"))
-            for k in wide:
-                st = state[k]
-                st["qa"] = max(0.0, (st["k0"] - st["below"]) / st["size"] - st["margin"])
-                st["qb"] = min(1.0, (st["k1"] - st["below"] + 1) / st["size"] + st["margin"])
-            qs = sorted({x for k in wide for x in (state[k]["qa"], state[k]["qb"])})
-            sketch = band.groupBy(*group).agg(F.percentile_approx(
-                "__v", F.array(*[F.lit(x) for x in qs]), F.lit(accuracy)).alias("p"))
-            cand = {}
-            for r in sketch.collect():
-                k = tuple(r[g] for g in group)
-                cand[k] = (r["p"][qs.index(state[k]["qa"])], r["p"][qs.index(state[k]["qb"])])
-            # exact counts below and inside each candidate band, within the old band
-            tall = (band.drop("__lo", "__hi")
-                    .join(F.broadcast(spark.createDataFrame(
-                        [(*k, a, b) for k, (a, b) in cand.items()], bracket_schema)), group)
-                    .groupBy(*group).agg(
-                        F.count_if(F.col("__v") < F.col("__lo")).alias("lt"),
-                        F.count_if(inside("__lo", "__hi")).alias("inside"),
-                        F.approx_count_distinct(F.when(inside("__lo", "__hi"), F.col("__v")),
-                                                0.02).alias("nd")))
-            for r in tall.collect():
-                k = tuple(r[g] for g in group)
-                st = state[k]
-                below = st["below"] + r["lt"]
-                if below <= st["k0"] and below + r["inside"] >= st["k1"] + 1 \
-                        and r["inside"] < st["size"]:
-                    st["lo"], st["hi"] = cand[k]
-                    st["below"], st["size"], st["levels"] = below, r["inside"], r["nd"]
-                else:
-                    st["margin"] *= 4
-        # the two order statistics, found in Spark: a running count over each
-        # group's band levels (bounded per group) marks the levels holding
-        # the target ranks, so only two rows per group reach the driver
-        band = with_brackets([(*k, st["lo"], st["hi"]) for k, st in state.items()]).where(
-            inside("__lo", "__hi"))
-        levels = band.groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = levels.withColumn("cum", F.sum("c").over(w))
-        rank_schema = T.StructType([*key_fields, T.StructField("__r0", T.LongType()),
-                                    T.StructField("__r1", T.LongType())])
-        ranks = F.broadcast(spark.createDataFrame(
-            [(*k, st["k0"] - st["below"], st["k1"] - st["below"]) for k, st in state.items()],
-            rank_schema))
-
-        def hit(r):
-            return (F.col("cum") - F.col("c") <= F.col(r)) & (F.col(r) < F.col("cum"))
-
-        picked = (cum.join(ranks, [cum[g].eqNullSafe(ranks[g]) for g in group])
-                  .where(hit("__r0") | hit("__r1"))
-                  .select(*[cum[g] for g in group], "__v", hit("__r0").alias("is0"),
-                          hit("__r1").alias("is1")).collect())
-        v0s, v1s = {}, {}
-        for r in picked:
-            k = tuple(r[g] for g in group)
-            if r["is0"]:
-                v0s[k] = r["__v"]
-            if r["is1"]:
-                v1s[k] = r["__v"]
-        out = []
-        for k, st in state.items():
-            v0, v1 = v0s.get(k), v1s.get(k)
-            out.append((*k, None if v0 is None or v1 is None else v0 + (v1 - v0) * st["frac"]))
-        schema = T.StructType([*key_fields, T.StructField("value", T.DoubleType())])
-        return spark.createDataFrame(out, schema)
-    finally:
-        base.unpersist()
+        whole = df.withColumn("__all", F.lit(0))
+        return exact_percentiles_by(whole, ["__all"], col, percentiles, ranges).drop("__all")
+    work_root(df.sparkSession)  # makes sure checkpoint() has a folder
+    levels = (df.select(*group, F.col(col).cast("double").alias("__v")).where("__v is not null")
+              .groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("__n")).checkpoint())
+    cuts = levels.approxQuantile("__v", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    cut_points = F.array(*[F.lit(c) for c in sorted(set(cuts)) or [0.0]])
+    levels = levels.withColumn("__range", F.size(F.filter(cut_points, lambda c: c < F.col("__v"))))
+
+    of_group = Window.partitionBy(*group)
+    earlier = of_group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    summary = levels.groupBy(*group, "__range").agg(F.sum("__n").alias("__rows")).withColumns({
+        "__before": F.coalesce(F.sum("__rows").over(earlier), F.lit(0)),
+        "__total": F.sum("__rows").over(of_group)})
+    wanted = []
+    for q in percentiles.values():
+        low, high, _ = _ranks(q, F.col("__total"))
+        wanted.append((F.col("__before") <= high) & (low < F.col("__before") + F.col("__rows")))
+    keys = [*group, "__range"]
+    near = summary.where(reduce(or_, wanted)).select(
+        *[F.col(k).alias(f"__of_{k}") for k in keys], "__before", "__total")
+
+    within = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("__before") + F.sum("__n").over(within)
+    counted = levels.join(near, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys]).withColumn("__upto", upto)
+
+    def value_at(rank: Column) -> Column:
+        holds = (F.col("__upto") - F.col("__n") <= rank) & (rank < F.col("__upto"))
+        return F.max(F.when(holds, F.col("__v")))
+
+    found = []
+    for name, q in percentiles.items():
+        low, high, _ = _ranks(q, F.col("__total"))
+        part = _ranks(q, F.max("__total"))[2]
+        a, b = value_at(low), value_at(high)
+        found.append(F.when(a == b, a).otherwise(a + (b - a) * part).alias(name))
+    return counted.groupBy(*group).agg(*found).select(*[F.col(g).alias(g) for g in group], *percentiles)
+
+
+def exact_percentile_by(df: DataFrame, group: list[str], col: str, q: float, ranges: int = RANGES) -> DataFrame:
+    """``group + [value]``: the q-th percentile of ``col`` per group (see :func:`exact_percentiles_by`)."""
+    return exact_percentiles_by(df, group, col, {"value": q}, ranges)

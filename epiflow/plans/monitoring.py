@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import canonical, parse_event_time
 from epiflow.operators.ingest import decode_messages
-from epiflow.operators.quantiles import exact_percentile_by
+from epiflow.operators.quantiles import exact_percentiles_by
 from epiflow.plans.common import canon_sql, date_sql, table
 
 C = canon_sql
@@ -20,7 +20,8 @@ def anomaly_spike_days(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     anomalies, and ``baseline`` = anomalies over the previous ``days``
     calendar days divided by ``days`` (days without events count as 0).
     ``spike`` is true when the day has at least 2 anomalies and more than
-    ``baseline + 3 * sqrt(baseline)``, a three-sigma Poisson bound. The
+    ``baseline + 3 * sqrt(baseline)``, a three-sigma Poisson bound. It is
+    null during a location's first ``days`` days, which have no full baseline. The
     window runs over one row per location and day, never over raw events.
     """
     h = table(spark, data_dir, "event_history").where(
@@ -37,7 +38,8 @@ def anomaly_spike_days(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     out = daily.withColumn("baseline", base)
     spike = (F.col("n_anomalies") >= 2) & (
         F.col("n_anomalies") > F.col("baseline") + 3 * F.sqrt(F.col("baseline")))
-    return out.withColumn("spike", spike).select(
+    first_day = F.min("date").over(Window.partitionBy("location"))
+    return out.withColumn("spike", F.when(F.datediff("date", first_day) >= days, spike)).select(
         "location", "date", "n_events", "n_anomalies", "baseline", "spike")
 
 
@@ -51,7 +53,8 @@ WITH d AS (SELECT {C('location')} AS location, {date_sql('event_time')} AS date,
                      RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7.0 AS baseline
            FROM d)
 SELECT location, date, n_events, n_anomalies, baseline,
-       n_anomalies >= 2 AND n_anomalies > baseline + 3 * sqrt(baseline) AS spike
+       CASE WHEN date - min(date) OVER (PARTITION BY location) >= 7
+            THEN n_anomalies >= 2 AND n_anomalies > baseline + 3 * sqrt(baseline) END AS spike
 FROM b
 """
 
@@ -80,9 +83,8 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.count("lateness").cast("double")).alias("share_over_1m"),
         F.try_divide(F.count_if(F.col("lateness") > 3600).cast("double"),
                      F.count("lateness").cast("double")).alias("share_over_1h"))
-    med = exact_percentile_by(late, g, "lateness", 0.5).withColumnRenamed("value", "median_lateness")
-    p95 = exact_percentile_by(late, g, "lateness", 0.95).withColumnRenamed("value", "p95_lateness")
-    return (counts.join(F.broadcast(med), g, "left").join(F.broadcast(p95), g, "left")
+    exact = exact_percentiles_by(late, g, "lateness", {"median_lateness": 0.5, "p95_lateness": 0.95})
+    return (counts.join(exact, g, "left")
             .select("kafka_partition", "n_records", "n_timed", "median_lateness", "p95_lateness",
                     "max_lateness", "share_over_1m", "share_over_1h"))
 
@@ -112,23 +114,26 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered records per source partition and broker hour.
 
     A record is a redelivery when a record with the same value reached the
-    broker earlier (ordered by broker time, then partition and offset).
-    The first delivery of each value is found with one partial aggregate;
-    the join back on the value lets adaptive execution split a value that
-    repeats very often (such as an empty object) across tasks. Null values
-    are never redeliveries. Returns per (kafka_partition, hour) the records,
-    the redeliveries and their share, to size deduplication state.
+    broker earlier (ordered by broker time, then partition and offset). Null
+    values are never redeliveries. Of the records with a value, all but the
+    first deliveries are redeliveries, so two counts suffice and a value that
+    repeats very often never meets in one task. Returns per (kafka_partition,
+    hour) the records, the redeliveries and their share, to size
+    deduplication state.
     """
     msgs = table(spark, data_dir, "event_messages")
     order = F.struct("broker_time", "kafka_partition", "kafka_offset")
     first = (msgs.where(F.col("value").isNotNull()).groupBy("value")
-             .agg(F.min(order).alias("first")))
-    tagged = msgs.join(first, "value", "left").withColumn(
-        "redelivered", F.coalesce(order != F.col("first"), F.lit(False)))
-    hour = F.date_trunc("hour", "broker_time").alias("hour")
-    return (tagged.groupBy("kafka_partition", hour)
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.count_if("redelivered").cast("bigint").alias("n_redelivered"))
+             .agg(F.min(order).alias("first")).select("first.*"))
+
+    def counted(rows: DataFrame, n_records: Column, n_redelivered: Column) -> DataFrame:
+        return (rows.groupBy("kafka_partition", F.date_trunc("hour", "broker_time").alias("hour"))
+                .agg(n_records.alias("n_records"), n_redelivered.alias("n_redelivered")))
+
+    both = counted(msgs, F.count(F.lit(1)), F.count("value")).unionByName(
+        counted(first, F.lit(0).cast("bigint"), -F.count(F.lit(1))))
+    return (both.groupBy("kafka_partition", "hour")
+            .agg(F.sum("n_records").alias("n_records"), F.sum("n_redelivered").alias("n_redelivered"))
             .withColumn("share_redelivered", F.col("n_redelivered") / F.col("n_records")))
 
 

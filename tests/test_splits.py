@@ -21,3 +21,13 @@ def test_sample_full_fraction_keeps_all(spark):
     assert splits.sample_events(df, 1.0).count() == 1000
     s = splits.sample_events(df, 0.3, seed=42)
     assert s.count() == splits.sample_events(df, 0.3, seed=42).count()
+
+
+def test_split_by_id_does_not_depend_on_partitions(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "event_id")
+    parts = [[{r["event_id"] for r in part.collect()} for part in splits.split_parts(rows.repartition(n), (0.8, 0.2))]
+             for n in (2, 8)]
+    assert parts[0] == parts[1]
+    train, test = parts[0]
+    assert train.isdisjoint(test) and len(train | test) == 5000
+    assert abs(len(test) - 1000) < 120

@@ -132,12 +132,13 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` that links lead to and ``kept``
     marks that document. A null text, or one without words, has no shingles
     and stays alone. Rows that repeat a ``doc_id`` and its text share one
-    result. Other columns are ignored; an empty table gives no rows.
+    result. A document without an id is compared with nothing and kept. Other
+    columns are ignored; an empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stored(documents.mapInPandas(
         _signatures, "doc_id long, n_shingles long, content binary, signature binary"), "signatures")
-    texts = stored(signed.where("n_shingles > 0").groupBy("content", "n_shingles", "signature")
+    texts = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles", "signature")
                    .agg(F.min("doc_id").alias("doc_id")), "distinct_texts")
 
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
@@ -167,18 +168,20 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = (texts.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("content", F.coalesce("component_id", "doc_id").alias("component_id")))
     grouped = signed.join(stored(firsts, "text_components"), "content", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    component = F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("component_id")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"),
-                          (component == F.col("doc_id")).alias("kept"))
+                          component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without all but the first of each near-duplicate group.
 
-    Keeps every column. Of rows that repeat a ``doc_id`` one stays.
+    Keeps every column. Of rows that repeat a ``doc_id`` one stays; all
+    documents without an id stay.
     """
     kept = group_near_duplicates(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    firsts = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    return firsts.union(documents.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

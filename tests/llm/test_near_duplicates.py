@@ -60,3 +60,11 @@ def test_odd_documents_stay_apart(spark, odd_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns and kept.count() == 8
     assert group_near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (None, prose(1, 50)), (None, prose(1, 50)), (None, prose(3, 50))]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    got = group_near_duplicates(rows).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True)] * 3 + [(1, 1, True), (2, 1, False)]
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(rows).collect()) == [0, 0, 0, 1]

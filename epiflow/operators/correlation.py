@@ -26,11 +26,26 @@ def _corr(x: Column, y: Column, diagonal: bool = False) -> Column:
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str], names=("row_col", "col_col")) -> DataFrame:
-    """Long-form symmetric matrix over all ordered pairs of ``cols``."""
+def correlation_matrix(df: DataFrame, cols: list[str], weight: str, names=("row_col", "col_col")) -> DataFrame:
+    """Long-form symmetric matrix over all ordered pairs of ``cols``.
+
+    Each row stands for ``weight`` equal ones, so counts of distinct
+    combinations give the matrix of the rows that they count.
+    """
+    def mean(x: Column) -> Column:
+        return F.sum(F.col(weight) * x) / F.sum(weight)
+
+    def covariance(a: str, b: str) -> Column:
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        return mean(x * y) - mean(x) * mean(y)
+
     aggs = {}
     for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
-        aggs[(i, j)] = _corr(F.col(cols[i]), F.col(cols[j]), diagonal=(i == j)).alias(f"c{i}_{j}")
+        a, b = cols[i], cols[j]
+        r = F.lit(1.0) if i == j else F.try_divide(
+            covariance(a, b), F.sqrt(covariance(a, a)) * F.sqrt(covariance(b, b)))
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        aggs[(i, j)] = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(f"c{i}_{j}")
     one = df.agg(*aggs.values())
     cells = []
     for i, a in enumerate(cols):

@@ -23,6 +23,13 @@ def _order_key(time_col: str, id_col: str) -> Column:
                     F.col(id_col).alias("i"))
 
 
+def count_combinations(df: DataFrame, cols, time_col: str = "event_time", id_col: str = "event_id") -> DataFrame:
+    """Each combination of canonical values with its ``count`` and the time and id of its first row."""
+    return (df.groupBy(*[canonical(c).alias(c) for c in cols])
+            .agg(F.count(F.lit(1)).alias("count"), F.min(_order_key(time_col, id_col)).alias("o"))
+            .select(*cols, "count", F.col("o.t").alias(time_col), F.col("o.i").alias(id_col)))
+
+
 def factorize(df: DataFrame, cols=("severity", "event_type", "location"),
               time_col: str = "event_time", id_col: str = "event_id") -> DataFrame:
     """Codes 0..n-1 by order of first appearance; null is -1.

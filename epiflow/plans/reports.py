@@ -13,6 +13,7 @@ from epiflow.operators.correlation import (
     correlation_matrix, correlations_with, indicator_correlations,
 )
 from epiflow.plans.common import canon_sql, date_sql, table, utc_sql
+from epiflow.session import job_dir
 
 C = canon_sql
 
@@ -429,13 +430,18 @@ FROM predicted_anomalies GROUP BY 1, 2
 # ------------------------------------------------------------ correlations
 
 def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson matrix of severity, type and location coded by first appearance (null -1)."""
-    h = _history(spark, data_dir)
+    """Pearson matrix of severity, type and location coded by first appearance (null -1).
+
+    The history is read once, for the count and first appearance of each
+    combination of the three; codes and correlations need those rows only.
+    """
     cols = ["severity", "event_type", "location"]
-    vocab = encode.factorize(h, cols)
-    coded = encode.apply_codes(h.select(*cols), vocab, cols)
-    coded = coded.select(*[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).alias(c) for c in cols])
-    return correlation_matrix(coded, cols)
+    path = job_dir(spark, "category_combinations", fresh=True)
+    encode.count_combinations(_history(spark, data_dir), cols).write.parquet(path)
+    combinations = spark.read.parquet(path)
+    coded = encode.apply_codes(combinations, encode.factorize(combinations, cols), cols)
+    coded = coded.select("count", *[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).alias(c) for c in cols])
+    return correlation_matrix(coded, cols, "count")
 
 
 _CODES = ", ".join(f"""

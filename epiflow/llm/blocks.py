@@ -7,21 +7,27 @@ tasks, and no pair of rows is ever written out as a row of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def block_pairs(rows: DataFrame, key: str, row_id: str, block_rows: int) -> DataFrame:
+def block_pairs(rows: DataFrame, key: str, row_id: str, block_rows: int, visits: Column | None = None) -> DataFrame:
     """Repeat each row for every pair of blocks that its own block belongs to.
 
     Adds ``own`` (the row's block), ``left`` and ``right`` (the pair, with
     ``left <= right``). Group the result by ``key``, ``left`` and ``right`` to
-    see all rows of two blocks together.
+    see all rows of two blocks together. Rows for which ``visits`` is true have
+    blocks of their own, which are paired with the blocks of other rows only.
     """
-    blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
-    dealt = rows.join(blocks, key).withColumn(
-        "own", F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
+    visits = F.lit(False) if visits is None else visits
+    blocks = rows.groupBy(key).agg(*(F.ceil(F.count_if(kind) / block_rows).cast("int").alias(name)
+                                     for name, kind in (("_blocks", ~visits), ("_visiting", visits))))
+    place = F.xxhash64(row_id)
+    dealt = rows.withColumn("_visits", visits).join(blocks.where("_blocks > 0"), key).withColumn(
+        "own", F.when(F.col("_visits"), F.col("_blocks") + F.pmod(place, F.greatest("_visiting", F.lit(1))))
+        .otherwise(F.pmod(place, F.col("_blocks"))).cast("int"))
+    partners = F.col("_blocks") + F.when(F.col("_visits"), 0).otherwise(F.col("_visiting"))
+    other = F.explode(F.sequence(F.lit(0), partners - 1)).alias("_other")
     return (dealt.select("*", other)
             .withColumn("left", F.least("own", "_other"))
-            .withColumn("right", F.greatest("own", "_other")).drop("_blocks", "_other"))
+            .withColumn("right", F.greatest("own", "_other")).drop("_blocks", "_visiting", "_visits", "_other"))

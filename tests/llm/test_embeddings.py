@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from epiflow.llm import embedding_dedup
 from epiflow.llm.embedding_dedup import link_near_duplicates
 from epiflow.llm.nearest_neighbours import encode, estimate, nearest
 from tests.llm.test_near_duplicates import groups_of
@@ -43,6 +44,23 @@ def test_links_match_brute_force(vectors):
     assert np.mean([got[i].component_id == want[i] for i in rows]) >= 0.98
 
 
+@pytest.mark.parametrize("block", [400, 8192])
+def test_large_group_of_near_copies_keeps_all_links(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", block)
+    draw = np.random.default_rng(8)
+    centre = draw.standard_normal(32)
+    group = centre / np.linalg.norm(centre) + 0.28 * draw.standard_normal((3000, 32)) / np.sqrt(32)
+    unit = np.concatenate([group, draw.standard_normal((1000, 32))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    frame = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in link_near_duplicates(frame, "vec_id", "embedding").collect()}
+    assert [got[i].n_links for i in range(len(unit))] == linked.sum(axis=1).tolist()
+    want = groups_of(range(len(unit)), zip(*np.nonzero(linked)))
+    assert all(got[i].component_id == want[i] for i in range(len(unit)))
+
+
 def test_error_bound_holds_for_nearly_all_estimates():
     draw = np.random.default_rng(5)
     unit = draw.standard_normal((2000, 48))

@@ -7,7 +7,7 @@ import re
 from dataclasses import dataclass
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^<>]*>?""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 # Elements whose content is never read as markup or shown as text.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
@@ -44,10 +44,13 @@ class Block:
 
 
 def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
-    found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes or ""):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    hidden = "hidden" in found or found.get("aria-hidden", "").strip().lower() == "true"
     words = re.findall(r"[a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role")).lower())
     in_article = tag in ARTICLE_TAGS or bool(parent and parent.in_article)
-    aside = (tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or "hidden" in found
+    aside = (tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or hidden
              or not in_article and (tag == "header" or "header" in words))
     # numbers in class names differ from page to page of a host
     name = ".".join([tag, *sorted(re.sub(r"\d+", "", found.get("class", "")).split())])

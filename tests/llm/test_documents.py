@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from epiflow.llm.html_extraction import extract_main_text
+from epiflow.llm.html_extraction import extract_main_text, main_text
 from epiflow.llm.language_id import identify_languages
 from epiflow.llm.mixing import TEMPERATURES, rake, sample_mixture
 from epiflow.llm.quality import classify_quality
@@ -111,3 +111,10 @@ def test_main_text_follows_the_host(spark):
     assert got[5].text == "Title & more\nA\nB" and got[6].text == got[7].text == ""
     assert got[8].text == "plain <text" and got[9].text == "cut" and got[5].n_chars == 16
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("attributes, shown", [
+    ("style='overflow:hidden'", True), ("aria-hidden=false", True), ("data-hidden='1' title='a hidden place'", True),
+    ("hidden", False), ("id=a HIDDEN=''", False), ("aria-hidden='true'", False)])
+def test_only_hidden_elements_are_hidden(attributes, shown):
+    assert main_text(f"<body><div {attributes}><p>Some text.</p></div>", None) == ("Some text." if shown else "")

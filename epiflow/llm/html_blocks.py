@@ -22,15 +22,24 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "bread
                "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "menu", "nav",
                "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Words that a name of page furniture may have before and after those: site-footer, comment-list.
+BEFORE_ASIDE = {"article", "blog", "bottom", "entry", "global", "js", "left", "main", "mobile", "page", "post", "primary",
+                "right", "secondary", "site", "sub", "top"}
+AFTER_ASIDE = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content",
+               "form", "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "panel", "posts",
+               "right", "section", "slot", "stories", "text", "top", "wrap", "wrapper"}
+# Elements that hold the article whatever they are called.
+NEVER_ASIDE = {"html", "body", "main", "article"}
 # A header belongs to the article inside one of these and to the site elsewhere.
 ARTICLE_TAGS = {"article", "main"}
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
     aside: bool
+    hidden: bool
     in_article: bool
 
 
@@ -43,18 +52,52 @@ class Block:
     aside: bool
 
 
+def _names_aside(name: str, in_article: bool) -> bool:
+    """Whether a whole class name, id or role is one of page furniture; ``no-sidebar`` is not."""
+    words = re.findall(r"[^\W\d_]+", name)
+    while len(words) > 1 and (words[0] in BEFORE_ASIDE or len(words[0]) == 1):
+        del words[0]
+    aside = ASIDE_WORDS if in_article else ASIDE_WORDS | {"header"}
+    return bool(words) and words[0] in aside and all(word in aside or word in AFTER_ASIDE for word in words)
+
+
 def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
     found: dict[str, str] = {}
     for name, value in _ATTRIBUTE.findall(attributes or ""):
         found.setdefault(name.lower(), value.strip("\"'"))
     hidden = "hidden" in found or found.get("aria-hidden", "").strip().lower() == "true"
-    words = re.findall(r"[a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role")).lower())
+    names = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower().split() if found else []
     in_article = tag in ARTICLE_TAGS or bool(parent and parent.in_article)
-    aside = (tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or hidden
-             or not in_article and (tag == "header" or "header" in words))
+    aside = tag not in NEVER_ASIDE and (tag in ASIDE_TAGS or tag == "header" and not in_article
+                                        or any(_names_aside(name, in_article) for name in names))
     # numbers in class names differ from page to page of a host
     name = ".".join([tag, *sorted(re.sub(r"\d+", "", found.get("class", "")).split())])
-    return Element(tag, f"{parent.path if parent else ''}/{name}", aside or bool(parent and parent.aside), in_article)
+    return Element(tag, f"{parent.path if parent else ''}/{name}", aside, hidden, in_article)
+
+
+def _leave_out(blocks: list[Block], stacks: list[list[Element]]) -> None:
+    """Mark the blocks that are hidden or lie in page furniture.
+
+    An element that holds most of the page's running text is no furniture, such
+    as a form around the whole page, unless an article or a heading outside of
+    it shows that it only adds to them, as long comments do.
+    """
+    shown = [(block, stack) for block, stack in zip(blocks, stacks) if not any(e.hidden for e in stack)]
+    held: dict[Element, float] = {}
+    total = 0.0
+    for block, stack in shown:
+        running = len(block.text) * (1 - block.link_share)
+        total += running
+        for element in stack:
+            if element.aside:
+                held[element] = held.get(element, 0.0) + running
+    for element, running in held.items():
+        if 2 * running > total and not any(
+                (stack[-1].in_article or any(e.tag in ("h1", "h2") for e in stack))
+                and element not in stack and not any(e.aside for e in stack) for _, stack in shown if stack):
+            element.aside = False
+    for block, stack in zip(blocks, stacks):
+        block.aside = any(e.aside or e.hidden for e in stack)
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -62,6 +105,7 @@ def page_blocks(page: str | None) -> list[Block]:
     page = page or ""
     stack: list[Element] = []
     blocks: list[Block] = []
+    stacks: list[list[Element]] = []
     pieces: list[tuple[str, bool]] = []
 
     def flush() -> None:
@@ -69,7 +113,8 @@ def page_blocks(page: str | None) -> list[Block]:
         if text:
             linked = sum(len(piece) for piece, link in pieces if link)
             blocks.append(Block([e.path for e in stack if e.tag not in INLINE], text,
-                                linked / sum(len(piece) for piece, _ in pieces), any(e.aside for e in stack)))
+                                linked / sum(len(piece) for piece, _ in pieces), False))
+            stacks.append(stack[:])
         pieces.clear()
 
     at = 0
@@ -101,4 +146,5 @@ def page_blocks(page: str | None) -> list[Block]:
     if at < len(page):
         pieces.append((page[at:], False))
     flush()
+    _leave_out(blocks, stacks)
     return blocks

@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each page ``(page_id, url, html)``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are
-    left out. White space within a block becomes one space, and blocks are
+    left out, unless they hold most of the page's text. White space within a block becomes one space, and blocks are
     joined by line breaks. A null or empty page, or one without running text,
     gives an empty text. Pages without a url vote as one host. Repeated rows
     are extracted one by one. Other columns are ignored; an empty table gives

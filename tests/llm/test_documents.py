@@ -118,3 +118,13 @@ def test_main_text_follows_the_host(spark):
     ("hidden", False), ("id=a HIDDEN=''", False), ("aria-hidden='true'", False)])
 def test_only_hidden_elements_are_hidden(attributes, shown):
     assert main_text(f"<body><div {attributes}><p>Some text.</p></div>", None) == ("Some text." if shown else "")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><div>{}</div>", "<body><main class='with-sidebar'>{}</main>",
+    "<body class='menu'><article class='post category-social'>{}</article>", "<form><div class='widget'>{}</div></form>",
+    "<div class='has-sidebar'>{}</div><div class='site-footer'>End</div>",
+    "<div><h1></h1>{}</div><div class='comment-list'>Nice!</div>",
+    "<article>{}</article><div id='comments'><p>" + "A long comment. " * 9 + "</p></div>"])
+def test_furniture_words_do_not_hide_the_article(page):
+    assert main_text(page.format("<p>Some text that runs on.</p>"), None) == "Some text that runs on."

@@ -4,13 +4,15 @@ Topics are clusters of the documents' letter-run profiles, taken relative to
 the mean profile of their language, so that they do not repeat the languages.
 Iterative proportional fitting rakes the token weights of all combinations of
 source, language and topic until each of the three has its target shares. A
-document's chance of being sampled is its combination's weight per token.
+document's chance of being sampled is its combination's weight per token. Rare
+combinations are taken whole where needed to sample enough of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,6 +27,8 @@ TOPICS = 8
 PROFILE_SIZE = 64
 # Exponents on the observed shares; below 1 they lift what is rare.
 TEMPERATURES = {"source": 0.7, "lang": 0.9, "topic": 0.95}
+# The part of the corpus's tokens that is sampled at least.
+LEAST_SHARE = 0.5
 # Raking ends when no share is off its target by more than this part of it.
 TOLERANCE = 1e-4
 MOST_SWEEPS = 25
@@ -68,46 +72,94 @@ def tempered_targets(cells: DataFrame, dimensions: dict[str, float]) -> dict[str
     return targets
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """Add ``weight``, which sums to one and gives each dimension its target shares.
+def _balanced(tokens: np.ndarray, dimensions: list[tuple[np.ndarray, np.ndarray]], most: np.ndarray) -> np.ndarray:
+    """Weights that sum to one, meet the targets and do not exceed ``most``.
+
+    A dimension is the number of each combination's value and the target of
+    each value. Combinations at their limit are held there while the others of
+    their value are scaled; a value with all of them at the limit leaves what
+    it lacks to the other values.
+    """
+    weight = tokens / tokens.sum()
+    for _ in range(MOST_SWEEPS):
+        off = 0.0
+        for value, target in dimensions:
+            full = weight >= most
+            held = np.bincount(value, np.where(full, most, 0), len(target))
+            free = np.bincount(value, np.where(full, 0, weight), len(target))
+            able = free > 0
+            if not able.any():
+                break
+            want = target * (1 - held[~able].sum()) / target[able].sum()
+            # a value that is over its target already keeps a small chance for the rest
+            factor = np.where(able, np.maximum(want - held, want / 100) / np.where(able, free, 1), 1)
+            weight = weight * factor[value]
+            off = max(off, np.abs(factor - 1).max())
+        if off <= TOLERANCE:
+            break
+    full = weight >= most
+    while not full.all() and (left := 1 - most[full].sum()) > 0:
+        weight = np.where(full, most, weight * left / weight[~full].sum())
+        if not (over := ~full & (weight > most)).any():
+            break
+        full |= over
+    return np.minimum(weight, most)
+
+
+def _raked(names: list[str], least_share: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        tokens = cells["tokens"].to_numpy(dtype=float)
+        observed = tokens / tokens.sum()
+        dimensions = []
+        for name in names:
+            _, first, value = np.unique(cells[name].to_numpy(), return_index=True, return_inverse=True)
+            dimensions.append((value, cells[f"{name}_target"].to_numpy()[first]))
+        weight = _balanced(tokens, dimensions, np.full(len(tokens), np.inf))
+        share = (observed / weight).min()
+        if share < least_share:
+            share = least_share
+            weight = _balanced(tokens, dimensions, observed / share)
+        rate = weight * share / observed
+        return cells[[*names, "tokens"]].assign(weight=weight, probability=np.where(rate > 1 - 1e-12, 1, rate))
+    return fit
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], least_share: float = 0.0) -> DataFrame:
+    """Add ``weight``, which sums to one and gives each dimension its target shares, and ``probability``.
 
     ``cells`` holds one row per combination of the dimensions with its
-    ``tokens``. Each sweep scales the weights to the targets of one dimension
-    after the other. Targets that contradict each other end after the last
-    sweep, with the dimension raked last on target.
+    ``tokens``; all of them are fitted in one task. Each sweep scales the
+    weights to the targets of one dimension after the other. Targets that
+    contradict each other end after the last sweep, with the dimension raked
+    last on target.
+
+    Sampling by ``probability`` gives tokens in proportion to the weights. If
+    the targets allow less than ``least_share`` of all tokens, the combinations
+    that run out are taken whole and the others make up for them.
     """
     for name, target in targets.items():
         cells = cells.join(target.withColumnRenamed("target", f"{name}_target"), name)
-    cells = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy()))
-    for _ in range(MOST_SWEEPS):
-        off = F.lit(0.0)
-        for name in targets:
-            factor = F.col(f"{name}_target") / F.sum("weight").over(Window.partitionBy(name))
-            cells = cells.withColumn("factor", factor).withColumn("weight", F.col("weight") * F.col("factor"))
-            cells = cells.withColumn(f"{name}_off", F.abs(F.col("factor") - 1))
-            off = F.greatest(off, f"{name}_off")
-        cells = stored(cells.withColumn("off", off), "raked")
-        worst = cells.agg(F.max("off")).first()[0]
-        if worst is None or worst <= TOLERANCE:
-            break
-    return cells.select(*targets, "tokens", "weight")
+    kinds = dict(cells.dtypes)
+    schema = ", ".join(f"`{name}` {kinds[name]}" for name in [*targets, "tokens"])
+    return cells.groupBy().applyInPandas(_raked(list(targets), least_share), f"{schema}, weight double, probability double")
 
 
-def sample_mixture(documents: DataFrame, dimensions: dict[str, float] = TEMPERATURES, seed: int = 0) -> DataFrame:
+def sample_mixture(documents: DataFrame, dimensions: dict[str, float] = TEMPERATURES, seed: int = 0,
+                   least_share: float = LEAST_SHARE) -> DataFrame:
     """Decide for documents ``(doc_id, text, source, lang)`` which to sample.
 
     Returns ``(doc_id, source, lang, topic, tokens, probability, sampled)`` per
     row. Probabilities are as large as the targets allow: the combination that
-    must grow most is taken whole. The decision depends on ``doc_id`` and the
+    must grow most is taken whole. If that samples less than ``least_share`` of
+    the tokens, more combinations are taken whole until it is reached, and the
+    shares come as close to their targets as that permits. The decision depends on ``doc_id`` and the
     seed, so repeated rows share it. Null texts count as one token. Other
     columns are ignored; an empty table gives no rows.
     """
     rows = stored(with_topics(documents), "topics")
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "mixture_cells")
-    raked = rake(cells, tempered_targets(cells, dimensions))
-    rate = F.col("weight") / F.col("tokens")
-    chances = stored(raked.select(*dimensions, (rate / F.max(rate).over(Window.partitionBy())).alias("probability")),
-                     "chances")
+    raked = rake(cells, tempered_targets(cells, dimensions), least_share)
+    chances = stored(raked.select(*dimensions, "probability"), "chances")
     return rows.join(chances, list(dimensions)).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability",
         (unit_hash(F.lit(seed), F.col("doc_id")) < F.col("probability")).alias("sampled"))

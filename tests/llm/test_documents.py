@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.html_extraction import extract_main_text, main_text
 from epiflow.llm.language_id import identify_languages
-from epiflow.llm.mixing import TEMPERATURES, rake, sample_mixture
+from epiflow.llm.mixing import TEMPERATURES, rake, sample_mixture, tempered_targets
 from epiflow.llm.quality import classify_quality
 from epiflow.llm.surrogates import replace_personal_data, resolve_clashes, surrogate
 
@@ -55,6 +55,17 @@ def test_raking_meets_all_targets(spark):
         assert got.groupby(name).weight.sum().to_dict() == pytest.approx(shares, abs=1e-4)
 
 
+def test_tiny_combination_does_not_lower_all_rates(spark):
+    cells = spark.createDataFrame([("hot", "x", 600_000), ("hot", "y", 300_000), ("mid", "x", 99_990), ("odd", "y", 1)],
+                                  "source string, lang string, tokens long")
+    got = rake(cells, tempered_targets(cells, {"source": 0.7, "lang": 0.9}), 0.5).toPandas().set_index(["source", "lang"])
+    assert (got.tokens * got.probability).sum() / got.tokens.sum() == pytest.approx(0.5, abs=1e-6)
+    assert got.probability["odd", "y"] == 1 and got.probability["hot"].min() > 0.4
+    lang = (got.tokens * got.probability).groupby("lang").sum() / (got.tokens * got.probability).sum()
+    want = got.tokens.groupby("lang").sum() ** 0.9
+    assert lang.to_dict() == pytest.approx((want / want.sum()).to_dict(), abs=1e-3)
+
+
 def test_mixture_samples_by_probability(written, odd_documents):
     got = sample_mixture(written).toPandas()
     weight = got.tokens * got.probability

@@ -31,7 +31,8 @@ TEMPERATURES = {"source": 0.7, "lang": 0.9, "topic": 0.95}
 LEAST_SHARE = 0.5
 # Raking ends when no share is off its target by more than this part of it.
 TOLERANCE = 1e-4
-MOST_SWEEPS = 25
+# Without it, raking ends when so many sweeps in a row bring the shares no closer.
+IDLE_SWEEPS = 20
 
 
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +82,8 @@ def _balanced(tokens: np.ndarray, dimensions: list[tuple[np.ndarray, np.ndarray]
     it lacks to the other values.
     """
     weight = tokens / tokens.sum()
-    for _ in range(MOST_SWEEPS):
+    closest, idle = np.inf, 0
+    while idle < IDLE_SWEEPS:
         off = 0.0
         for value, target in dimensions:
             full = weight >= most
@@ -97,6 +99,7 @@ def _balanced(tokens: np.ndarray, dimensions: list[tuple[np.ndarray, np.ndarray]
             off = max(off, np.abs(factor - 1).max())
         if off <= TOLERANCE:
             break
+        closest, idle = (off, 0) if off < 0.999 * closest else (closest, idle + 1)
     full = weight >= most
     while not full.all() and (left := 1 - most[full].sum()) > 0:
         weight = np.where(full, most, weight * left / weight[~full].sum())
@@ -130,8 +133,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], least_share: float = 0
     ``cells`` holds one row per combination of the dimensions with its
     ``tokens``; all of them are fitted in one task. Each sweep scales the
     weights to the targets of one dimension after the other. Targets that
-    contradict each other end after the last sweep, with the dimension raked
-    last on target.
+    contradict each other end when sweeps bring them no closer, with the
+    dimension raked last on target.
 
     Sampling by ``probability`` gives tokens in proportion to the weights. If
     the targets allow less than ``least_share`` of all tokens, the combinations

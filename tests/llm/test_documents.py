@@ -55,6 +55,13 @@ def test_raking_meets_all_targets(spark):
         assert got.groupby(name).weight.sum().to_dict() == pytest.approx(shares, abs=1e-4)
 
 
+def test_raking_goes_on_while_shares_come_closer(spark):
+    cells = spark.createDataFrame([("p", "x", 100), ("p", "y", 1), ("q", "x", 1), ("q", "y", 100)], "one string, two string, tokens long")
+    targets = {"one": dict(p=0.5, q=0.5), "two": dict(x=0.7, y=0.3)}
+    frames = {name: spark.createDataFrame(list(shares.items()), f"{name} string, target double") for name, shares in targets.items()}
+    assert rake(cells, frames).toPandas().groupby("one").weight.sum().to_dict() == pytest.approx(targets["one"], abs=1e-3)
+
+
 def test_tiny_combination_does_not_lower_all_rates(spark):
     cells = spark.createDataFrame([("hot", "x", 600_000), ("hot", "y", 300_000), ("mid", "x", 99_990), ("odd", "y", 1)],
                                   "source string, lang string, tokens long")

@@ -51,7 +51,8 @@ def _any(words: dict[str, list[str]]) -> str:
     return "|".join(word for group in words.values() for word in group)
 
 
-NAME_WORD = r"\p{Lu}[\p{L}'-]+"
+# Short endings after an apostrophe, as in Smith's, are no part of the name.
+NAME_WORD = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-]\p{L}{2,}+)*+"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
@@ -85,10 +86,11 @@ def _kind(value: Column) -> Column:
     return F.coalesce(*tests, F.lit("name"))
 
 
-def _gender(first: Column) -> Column:
-    word = F.regexp_replace(first, r"\.$", "")
-    return (F.when(word.isin(TITLES["female"] + GIVEN_NAMES["female"]), "female")
-            .when(word.isin(TITLES["male"] + GIVEN_NAMES["male"]), "male").otherwise("neutral"))
+def _gender(word: Column, title: Column) -> Column:
+    """The gender of a given name, or that of the title where the name does not tell."""
+    given, title = F.substring_index(word, "-", 1), F.regexp_replace(title, r"\.$", "")
+    return (F.when(given.isin(GIVEN_NAMES["female"]), "female").when(given.isin(GIVEN_NAMES["male"]), "male")
+            .when(title.isin(TITLES["female"]), "female").when(title.isin(TITLES["male"]), "male").otherwise("neutral"))
 
 
 def parts(match: Column) -> Column:
@@ -103,7 +105,7 @@ def parts(match: Column) -> Column:
     words = F.split(match, " ")
     titled = F.regexp_replace(words[0], r"\.$", "").isin([t for group in TITLES.values() for t in group])
     name = F.transform(words, lambda word, i: part(
-        F.when((i == 0) & titled, "title").when(i == F.size(words) - 1, "family").otherwise(_gender(words[0])), word))
+        F.when((i == 0) & titled, "title").when(i == F.size(words) - 1, "family").otherwise(_gender(word, words[0])), word))
     return F.when(_kind(match) == "name", name).otherwise(F.array(part(_kind(match), match)))
 
 

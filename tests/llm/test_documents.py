@@ -106,6 +106,14 @@ def test_personal_data_is_replaced_in_kind(spark, odd_documents):
     assert replace_personal_data(odd_documents.limit(0), "key").count() == 0
 
 
+def test_a_person_keeps_one_surrogate(spark):
+    # people are made up for this test
+    rows = spark.createDataFrame([(1, "Dr Anna Weber"), (2, "Anna Weber"), (3, "Mr Weber's"), (4, "Mr Weber")], "doc_id long, text string")
+    titled, plain, possessive, family = [r.text for r in replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    assert titled == f"Dr {plain}" and plain.split(" ")[0].endswith("lina")
+    assert possessive == f"{family}'s" and family == f"Mr {plain.split(' ')[1]}"
+
+
 def test_clashing_surrogates_are_made_anew(spark):
     # there are only 10 surrogates for one digit, so these values clash at first
     values = spark.createDataFrame([("phone", str(i)) for i in range(3)], "kind string, value string")

@@ -8,17 +8,23 @@ same surrogate in every document. Before any text is changed, the surrogates of
 all distinct values are compared with each other and with the values
 themselves, and those that clash are made anew until none does.
 
+A name is found after a title or a listed given name, with all capitalised
+words that follow. Its family names are then replaced wherever they occur in
+the document. Names that never follow either are not found.
+
 Everything here is DataFrame functions; texts are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.common import stored, table
+from epiflow.llm.given_names import GIVEN_NAMES
 
 KEY_SETTING = "spark.epiflow.surrogateKey"
 
@@ -28,13 +34,6 @@ TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"],
     "neutral": ["Dr", "Prof"],
 }
-# Given names that mark a following capitalised word as a family name.
-GIVEN_NAMES = {
-    "female": ["Anna", "Maria", "Emma", "Julia", "Laura", "Sarah", "Claire", "Carmen", "Lucía", "Sofia", "Emily", "Katharina",
-               "Анна", "Мария", "Елена", "Ольга"],
-    "male": ["John", "James", "Michael", "David", "Thomas", "Peter", "Pierre", "Jean", "Carlos", "José", "Hans", "Stefan",
-             "Иван", "Сергей", "Павел", "Михаил"],
-}
 # Sixteen syllables for each script, one for every hexadecimal digit.
 SYLLABLES = {
     "latin": ["ba", "de", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "va", "ge", "fi", "no", "du", "la"],
@@ -48,7 +47,11 @@ ENDINGS = {
 
 
 def _any(words: dict[str, list[str]]) -> str:
-    return "|".join(word for group in words.values() for word in group)
+    """A pattern for all words, by first letter so that most of them are never tried."""
+    by_letter: dict[str, list[str]] = {}
+    for word in sorted({word for group in words.values() for word in group}):
+        by_letter.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
 
 
 # Short endings after an apostrophe, as in Smith's, are no part of the name.
@@ -61,7 +64,7 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,5}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)",
-    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{_any(TITLES)})\.? {NAME_WORD}(?: {NAME_WORD})?|(?:{_any(GIVEN_NAMES)}) {NAME_WORD})",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{_any(TITLES)})\.?|(?:{_any(GIVEN_NAMES)})(?:-\p{{Lu}}\p{{L}}+)?)(?: {NAME_WORD})+",
 }
 # One pattern for all kinds; the back-reference of card numbers is group 1 here too.
 # Nothing starts within a word, so most letters of a text fail the first test.
@@ -97,15 +100,17 @@ def parts(match: Column) -> Column:
     """The parts ``(kind, value)`` of a match that each have a surrogate of their own.
 
     Names have one part per word, so that a person keeps the family name
-    whether or not the given name is mentioned. Titles stay as they are.
+    whether or not the given name is mentioned. The last word is a family name,
+    and so are words between it and the given names. Titles stay as they are.
     """
     def part(kind: Column, value: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"))
 
-    words = F.split(match, " ")
+    words, listed = F.split(match, " "), [name for group in GIVEN_NAMES.values() for name in group]
     titled = F.regexp_replace(words[0], r"\.$", "").isin([t for group in TITLES.values() for t in group])
     name = F.transform(words, lambda word, i: part(
-        F.when((i == 0) & titled, "title").when(i == F.size(words) - 1, "family").otherwise(_gender(word, words[0])), word))
+        F.when((i == 0) & titled, "title")
+        .when((i == F.size(words) - 1) | (i > titled.cast("int")) & ~word.isin(listed), "family").otherwise(_gender(word, words[0])), word))
     return F.when(_kind(match) == "name", name).otherwise(F.array(part(_kind(match), match)))
 
 
@@ -197,20 +202,29 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     exceptions = stored(found.distinct().join(changed, ["kind", "value"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_set(
         F.struct(F.concat_ws(":", "kind", "value"), "surrogate"))).alias("_exceptions")), "surrogate_exceptions")
 
+    def new(kind: Column, value: Column) -> Column:
+        return F.coalesce(F.try_element_at("_exceptions", F.concat_ws(":", kind, value)), surrogate(kind, value, key, F.lit(0)))
+
     def replaced(match: Column) -> Column:
-        return F.array_join(F.transform(parts(match), lambda p: F.coalesce(
-            F.try_element_at("_exceptions", F.concat_ws(":", p["kind"], p["value"])),
-            surrogate(p["kind"], p["value"], key, F.lit(0)))), " ")
+        return F.array_join(F.transform(parts(match), lambda p: new(p["kind"], p["value"])), " ")
+
+    def woven(pattern: Column, found: str, change: Callable[[Column], Column]) -> Column:
+        # text between matches, then the match that ends it; the last has none
+        pieces = F.zip_with(F.split("text", pattern, -1), F.transform(found, change),
+                            lambda before, after: F.concat(before, F.coalesce(after, F.lit(""))))
+        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
 
-    # text between matches, then the match that ends it; the last has none
-    woven = F.array_join(F.zip_with(F.split("text", PERSONAL, -1), F.transform("_matches", replaced),
-                                    lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")
+    named = F.filter(F.flatten(F.transform("_matches", parts)), lambda p: p["kind"] == "family")
+    families = F.array_join(F.sort_array(F.array_distinct(F.transform(named, lambda p: p["value"])), False), "|")
+    family = F.concat(F.lit(r"(?<!\p{L})(?:"), "_families", F.lit(r")(?!\p{L})"))
     exceptions = exceptions.withColumnRenamed("doc_id", "_doc_id")
     return (documents.drop("n_replaced").join(exceptions, F.col("doc_id") == F.col("_doc_id"), "left")
-            .withColumn("_matches", matches)
-            .withColumn("text", F.when(F.size("_matches") > 0, woven).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.coalesce(F.size("_matches"), F.lit(0)))
-            .drop("_doc_id", "_exceptions", "_matches"))
+            .withColumn("_matches", matches).withColumn("_families", families)
+            .withColumn("text", woven(F.lit(PERSONAL), "_matches", replaced))
+            .withColumn("_mentions", F.when(F.col("_families") != "", F.regexp_extract_all("text", family, F.lit(0))))
+            .withColumn("text", woven(family, "_mentions", lambda name: new(F.lit("family"), name)))
+            .withColumn("n_replaced", F.coalesce(F.size("_matches"), F.lit(0)) + F.coalesce(F.size("_mentions"), F.lit(0)))
+            .drop("_doc_id", "_exceptions", "_matches", "_families", "_mentions"))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

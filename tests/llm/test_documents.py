@@ -114,6 +114,18 @@ def test_a_person_keeps_one_surrogate(spark):
     assert possessive == f"{family}'s" and family == f"Mr {plain.split(' ')[1]}"
 
 
+def test_all_words_of_a_name_are_replaced(spark):
+    # people are made up for this test
+    texts = ["Robert Smith left. Later Smith's car was found.", "Maria Garcia Lopez", "Mr John Fitzgerald Kennedy and Smithson", "No names"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = replace_personal_data(rows, "key").orderBy("doc_id").collect()
+    for name in ("Robert", "Smith ", "Smith'", "Maria", "Garcia", "Lopez", "John", "Fitzgerald", "Kennedy"):
+        assert not any(name in r.text for r in got)
+    family = got[0].text.split(" ")[1]
+    assert got[0].text.endswith(f" left. Later {family}'s car was found.") and got[2].text.endswith(" and Smithson")
+    assert [r.n_replaced for r in got] == [2, 1, 1, 0] and got[3].text == "No names"
+
+
 def test_clashing_surrogates_are_made_anew(spark):
     # there are only 10 surrogates for one digit, so these values clash at first
     values = spark.createDataFrame([("phone", str(i)) for i in range(3)], "kind string, value string")

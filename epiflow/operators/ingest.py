@@ -38,8 +38,6 @@ EVENT_FIELDS = (
 TYPE_TOPICS = ("hospital_admission", "emergency_incident", "vaccination")
 SEVERITY_TOPICS = ("low", "medium", "high")
 CATCH_ALL_TOPIC = "general_events"
-# Text that no record holds; see decode_messages.
-END_MARKER = "end-of-record-5f0c2e"
 
 
 def decode_messages(msgs: DataFrame, value_col: str = "value") -> DataFrame:
@@ -51,11 +49,14 @@ def decode_messages(msgs: DataFrame, value_col: str = "value") -> DataFrame:
     # of repeated keys the last one counts, as in most JSON readers
     msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # the parser stops after one value and takes any text behind it; in a list
-    # that must end with the marker, such text is an error or a further element
+    # that must end with the text's own digest, which no text holds, such text
+    # is an error or a further element
     text = F.col(value_col)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARKER}"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
-    out = msgs.withColumn("__v", F.when(whole & ~text.contains(END_MARKER), F.variant_get(listed, "$[0]", "variant")))
+    marker = F.sha2(text, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), marker, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == marker
+    # exploding keeps the optimizer from repeating the parse in every filter
+    out = msgs.select("*", F.explode(F.array(F.when(whole, F.variant_get(listed, "$[0]", "variant")))).alias("__v"))
     vv = F.col("__v")
     out = out.withColumn("is_object", F.coalesce(
         F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False)))

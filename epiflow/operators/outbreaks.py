@@ -33,6 +33,25 @@ def past_outbreaks(events: DataFrame) -> DataFrame:
             .withColumnRenamed("count", "n_anomalies"))
 
 
+def outbreak_episodes(history: DataFrame) -> DataFrame:
+    """Runs of a location's anomalies that lie at most 24 hours apart.
+
+    Anomalies of one UTC day always belong together, so they are first reduced
+    to one row per location and day; the window that finds the gaps holds days,
+    never events. A single anomaly is an episode of its own.
+    """
+    flagged = history.where((F.col("is_anomaly") == 1) & F.col("event_time").isNotNull() & F.col("location").isNotNull())
+    days = (flagged.groupBy(canonical("location").alias("location"), F.to_date("event_time").alias("date"))
+            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("location").orderBy("date")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > 24 * 3600 * 1_000_000
+    return (days.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("episode", F.sum("starts").over(order))
+            .groupBy("location", "episode")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_anomalies"))
+            .drop("episode"))
+
+
 def location_anomaly_rates(history: DataFrame) -> DataFrame:
     labelled = history.where(F.col("is_anomaly").isNotNull())
     per_loc = (labelled.select(canonical("location").alias("location"), "is_anomaly")

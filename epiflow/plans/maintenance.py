@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions import SEVERITY_LEVELS, canonical, parse_event_time
+from epiflow.operators.compaction import compact_events
 from epiflow.operators.ingest import normalize_stored_events
 from epiflow.operators.reports import count_by
 from epiflow.plans.common import table
-from epiflow.session import job_dir, list_dir
-from epiflow.sources.store import append_batch
+from epiflow.session import files_tag, job_dir, list_dir
+from epiflow.sources.store import append_batch, read_current, replace_table
 
 # Event types the routing and reports know by name.
 KNOWN_TYPES = ("hospital_admission", "emergency_incident", "vaccination", "health_mention",
@@ -103,3 +104,26 @@ def backfill_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.schema(BACKFILL_SCHEMA).parquet(f"{store}/batch_id={len(earlier)}")
     return (count_by(written, {"date": F.col("date"), "event_type": canonical("event_type")})
             .withColumnRenamed("count", "n_backfilled"))
+
+
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the event store by day with each event once, and return the new store.
+
+    Readers of the compacted store keep the old version until the new one is
+    complete. A run over an unchanged store writes nothing.
+    """
+    store = f"{job_dir(spark, 'compact_event_store', data_dir)}/store"
+    compacted = compact_events(table(spark, data_dir, "stored_events"))
+    # by day, but a day with very many events is spread over several files
+    replace_table(compacted.hint("rebalance", "event_date"), store,
+                  files_tag(spark, f"{data_dir.rstrip('/')}/stored_events.parquet"), ["event_date"])
+    return read_current(spark, store).select(compacted.columns)
+
+
+COMPACT_EVENT_STORE_SQL = """
+WITH t AS (SELECT *, trim(event_ts, ' ' || chr(9) || chr(13) || chr(10)) AS ts FROM stored_events)
+SELECT min(store_id) AS store_id,
+       CAST(coalesce(try_strptime(ts, '%Y-%m-%d %H:%M:%S'), try_strptime(ts, '%Y-%m-%dT%H:%M:%S')) AS DATE) AS event_date,
+       event_type, event_ts, location, severity, details, count(*) AS n_copies
+FROM t GROUP BY ts, event_type, event_ts, location, severity, details
+"""

@@ -17,7 +17,7 @@ from epiflow.session import job_dir, use_utc
 from epiflow.sources.topics import read_topic_stream
 from epiflow.streaming import (
     hourly_type_counts, hourly_unique_locations as hourly_unique, ingest_routed_events as ingest,
-    latest_snapshot, live_running_counts as running, load_event_store,
+    latest_snapshot, live_running_counts as running, load_deduplicated_events, load_event_store,
     run_until_done, score_anomaly_stream as score_anomalies,
     score_with_latest_model as score_latest, windowed_risk_counts as windowed,
 )
@@ -57,6 +57,14 @@ def load_event_store_typed(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_id", "event_type", "event_time", "location", "severity", "details")
 
 
+def deduplicated_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every decodable record once, leaving out copies redelivered within ten minutes; return the store."""
+    base = job_dir(spark, "deduplicated_event_stream", data_dir, fresh=True)
+    run_until_done(load_deduplicated_events(topic_records(spark, data_dir), f"{base}/store", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/store").select(
+        "msg_id", "event_type", "event_time", "location", "severity", "details")
+
+
 def _snapshot_job(spark, data_dir, name, start_fn, **kw) -> DataFrame:
     base = job_dir(spark, name, data_dir, fresh=True)
     run_until_done(start_fn(topic_records(spark, data_dir), f"{base}/out",
@@ -166,6 +174,12 @@ e AS (SELECT *, coalesce(try_strptime(ts, '%Y-%m-%d %H:%M:%S'), try_strptime(ts,
 LOAD_EVENT_STORE_TYPED_SQL = _DECODED_SQL + """
 SELECT msg_id, event_type, event_time, location, severity, details FROM e
 """
+DEDUPLICATED_EVENT_STREAM_SQL = _DECODED_SQL + """
+, c AS (SELECT msg_id, broker_time - lag(broker_time) OVER (PARTITION BY value ORDER BY broker_time, msg_id) AS since
+        FROM event_messages)
+SELECT msg_id, event_type, event_time, location, severity, details
+FROM e JOIN c USING (msg_id) WHERE since IS NULL OR since > INTERVAL 10 MINUTE
+"""
 LIVE_RUNNING_COUNTS_SQL = _DECODED_SQL + f"""
 , k AS (
   SELECT 'event_type' AS key_set, {C('event_type')} AS key1, NULL AS key2 FROM e

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.session import move_path, path_exists
+from epiflow.session import list_dir, move_path, path_exists
 
 # The five stored event fields, in store order.
 STORE_COLUMNS = ("event_type", "event_time", "location", "severity", "details")
@@ -96,3 +96,37 @@ def write_event_store(df: DataFrame, path: str | None = None, *, batch_id: int =
     (out.withColumn("batch_id", F.lit(int(batch_id))).coalesce(1)
      .write.mode("append").jdbc(url, table, properties=props))
 
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a table, oldest first."""
+    return [name for name in list_dir(spark, path)
+            if name.startswith("version=") and path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table written by :func:`replace_table`."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
+
+
+def replace_table(df: DataFrame, path: str, tag: str, partition_by: list[str] | None = None) -> bool:
+    """Replace a table as a whole while its readers keep the old version.
+
+    The rows are written to a hidden folder and become the newest version with
+    one rename, so a run that stops halfway leaves the old version in place.
+    Nothing is written if the newest version carries the same ``tag``, which
+    stands for the state of the input. Returns whether the table changed. Old
+    versions stay for running readers; remove them when none is left.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    if versions and versions[-1].endswith(f"-{tag}"):
+        return False
+    number = int(versions[-1].split("=")[1].split("-")[0]) + 1 if versions else 0
+    writing = f"{path}/_writing/{uuid.uuid4().hex[:12]}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(writing)
+    move_path(spark, writing, f"{path}/version={number:06d}-{tag}")
+    return True

@@ -16,6 +16,7 @@ from epiflow.streaming.counts import (
     running_count_keys,
 )
 from epiflow.streaming.scoring import score_anomaly_stream, score_with_latest_model
+from epiflow.streaming.state import load_deduplicated_events, raise_outbreak_alerts
 
 __all__ = [
     "run_until_done", "latest_snapshot", "AVAILABLE_NOW",
@@ -23,4 +24,5 @@ __all__ = [
     "live_running_counts", "hourly_type_counts", "hourly_unique_locations",
     "windowed_risk_counts", "running_count_keys",
     "score_anomaly_stream", "score_with_latest_model",
+    "load_deduplicated_events", "raise_outbreak_alerts",
 ]

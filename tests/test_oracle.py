@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from epiflow.plans import evaluation, features, monitoring, reports, streams, text
+from epiflow.plans import evaluation, features, maintenance, monitoring, outbreaks, reports, streams, text
 from tests.oracle import assert_same
 
-MODULES = (reports, features, text, evaluation, streams, monitoring)
+MODULES = (reports, features, text, evaluation, streams, monitoring, outbreaks, maintenance)
 CASES = sorted(((m, n[:-4].lower()) for m in MODULES for n in dir(m)
                if n.endswith("_SQL") and not n.startswith("_")), key=lambda c: c[1])
 

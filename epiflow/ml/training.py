@@ -10,7 +10,9 @@ computed by :func:`epiflow.operators.metrics.auc_by`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier,
@@ -25,11 +27,10 @@ from pyspark.sql import functions as F
 
 from epiflow.functions import MONTH_NAMES, canonical, seasonal_bumps, severity_score
 from epiflow.ml.features import (
-    AS_OF, CATEGORIES, as_plain_numbers, indexers, risk_pipeline, risk_stages, risk_training_rows,
+    AS_OF, CATEGORIES, as_plain_numbers, indexers, one_hot, risk_pipeline, risk_stages, risk_training_rows,
     with_canonical,
 )
 from epiflow.ml.registry import ModelRegistry
-from epiflow.operators.encode import dummy_columns
 from epiflow.operators.gaps import forward_gaps
 from epiflow.operators.metrics import auc_by, confusion_by, error_metrics_by
 from epiflow.operators.partitioning import spread
@@ -235,24 +236,58 @@ def train_risk_forest(history: DataFrame, as_of: str = AS_OF) -> DataFrame:
                       "is_best boolean, test_auc double")
 
 
-def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200)) -> DataFrame:
-    """Forest on the three category indexes over depth, bins and tree count."""
+def _votes(models: list, rows: DataFrame) -> DataFrame:
+    """Add ``votes0``, ``votes1``, ...: the positive votes of the first forest, of the first two, and so on."""
+    for i, model in enumerate(models):
+        scored = model.copy().setRawPredictionCol(f"raw{i}").setProbabilityCol("").setPredictionCol("").transform(rows)
+        own = vector_to_array(F.col(f"raw{i}"))[1]
+        rows = scored.withColumn(f"votes{i}", own + F.col(f"votes{i - 1}") if i else own).drop(f"raw{i}")
+    return rows
+
+
+def tune_forest_tree_counts(history: DataFrame, trees=(50, 100, 200), depths=RISK_GRID_DEPTHS, bins=RISK_GRID_BINS,
+                            folds: int = 3) -> DataFrame:
+    """Forest on the three category indexes over depth, bins and tree count.
+
+    Forests grow: for each depth, bin count and fold, the larger forest is the
+    smaller one and further trees, whose votes are added up. So only as many
+    trees are fitted as the largest forest has, not a new forest for each size.
+    """
     spark = history.sparkSession
-    rows = anomaly_rows(history, spread_rows=False)
-    train, test = split_parts(rows, (0.8, 0.2), SEED)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    idx_cols = [f"{c}_idx" for c in CATEGORIES]
-    assembler = VectorAssembler(inputCols=[f"{c}_num" for c in idx_cols], outputCol="features")
-    clf = RandomForestClassifier(seed=SEED, labelCol="label")
-    axes = {"maxDepth": RISK_GRID_DEPTHS, "maxBins": RISK_GRID_BINS, "numTrees": trees}
-    grid, cv_model, best = _tune(train, indexers() + [as_plain_numbers(idx_cols), assembler],
-                                 clf, axes)
-    test_auc = holdout_auc(best.transform(test))
-    train.unpersist()
-    return _grid_rows(spark, grid, cv_model, clf,
-                      {"maxDepth": 0, "maxBins": 0, "numTrees": 0}, test_auc,
-                      "max_depth int, max_bins int, num_trees int, mean_cv_auc double, "
-                      "is_best boolean, test_auc double")
+    trees = sorted(trees)
+    train, test = split_parts(anomaly_rows(history, spread_rows=False), (0.8, 0.2), SEED)
+    indexes = [f"{c}_idx" for c in CATEGORIES]
+    assembler = VectorAssembler(inputCols=[f"{c}_num" for c in indexes], outputCol="features")
+    prep = Pipeline(stages=indexers() + [as_plain_numbers(indexes), assembler]).fit(train)
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "event_id"), F.lit(folds)).alias("fold")
+    rows = prep.transform(train).select("features", "label", fold).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def grown(fit_on: DataFrame, depth: int, n_bins: int, sizes: list[int]) -> list:
+        more = [size - before for before, size in zip([0, *sizes], sizes)]
+        return [RandomForestClassifier(labelCol="label", maxDepth=depth, maxBins=n_bins, numTrees=n, seed=SEED + i).fit(fit_on)
+                for i, n in enumerate(more)]
+
+    def aucs(point: tuple[int, int, int]) -> list[float]:
+        depth, n_bins, held_out = point
+        scored = _votes(grown(rows.where(F.col("fold") != held_out), depth, n_bins, trees), rows.where(F.col("fold") == held_out))
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        found = [BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=f"votes{i}").evaluate(scored)
+                 for i in range(len(trees))]
+        scored.unpersist()
+        return found
+
+    points = [(d, b, k) for d in depths for b in bins for k in range(folds)]
+    with ThreadPool(TUNING_PARALLELISM) as pool:
+        scores = dict(zip(points, pool.map(inheritable_thread_target(spark)(aucs), points)))
+    grid = [(d, b, n, sum(scores[d, b, k][i] for k in range(folds)) / folds) for d in depths for b in bins for i, n in enumerate(trees)]
+    best = max(grid, key=lambda point: point[3])
+    sizes = [n for n in trees if n <= best[2]]
+    scored = _votes(grown(rows, best[0], best[1], sizes), prep.transform(test).select("features", "label"))
+    test_auc = auc_by(scored, [], f"votes{len(sizes) - 1}", "label").first()["auc"]
+    rows.unpersist()
+    return spark.createDataFrame(
+        [(*point, point is best, test_auc if point is best else None) for point in grid],
+        "max_depth int, max_bins int, num_trees int, mean_cv_auc double, is_best boolean, test_auc double")
 
 
 def should_promote(current_auc, current_accuracy, candidate_auc, candidate_accuracy) -> bool:
@@ -350,14 +385,18 @@ def cluster_events(history: DataFrame, k: int = 2) -> DataFrame:
 
 # ------------------------------------------------------------ seasonal boosting
 
-def _dummy_frame(df: DataFrame, cols, vocab=None) -> tuple[DataFrame, list[str]]:
-    before = set(df.columns)
-    out = dummy_columns(df, cols=cols, vocab=vocab, by_position=True)
-    return out, [c for c in out.columns if c not in before]
+def _with_value_vectors(rows: DataFrame, cols) -> tuple[DataFrame, list[str], int]:
+    """Add a sparse 0/1 vector for each category column, with a slot per value; null has none.
+
+    Returns the rows, the names of the vectors and the number of slots.
+    """
+    fitted = Pipeline(stages=[*indexers(cols), one_hot(cols)]).fit(with_canonical(rows, cols))
+    slots = sum(len(stage.labels) for stage in fitted.stages[:len(cols)])
+    return fitted.transform(with_canonical(rows, cols)), [f"{c}_vec" for c in cols], slots
 
 
 def seasonal_rows(history: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Labelled, timed rows with severity score, bumps, dummies and gap."""
+    """Labelled, timed rows with severity score, bumps, a vector per category and gap."""
     gaps = forward_gaps(history.where(F.col("is_anomaly").isNotNull()),
                         carry=("severity", "is_anomaly"))
     doy = F.dayofyear("event_time")
@@ -368,10 +407,8 @@ def seasonal_rows(history: DataFrame) -> tuple[DataFrame, list[str]]:
         "gap": F.col("gap_seconds").cast("double"),
         "label": F.col("is_anomaly").cast("double"),
     })
-    rows, dummies = _dummy_frame(rows.withColumnRenamed("event_type", "type_key")
-                                 .withColumnRenamed("location", "loc_key"),
-                                 ["type_key", "loc_key"])
-    return rows, ["severity_score", *MONTH_NAMES, *dummies, "gap"]
+    rows, vectors, _ = _with_value_vectors(rows, ["event_type", "location"])
+    return rows, ["severity_score", *MONTH_NAMES, *vectors, "gap"]
 
 
 def train_seasonal_boosting(history: DataFrame, max_iter: int = 100) -> DataFrame:
@@ -419,9 +456,9 @@ def train_neural_best_f1(history: DataFrame, candidates=(10, 50, 100, 200),
     spark = history.sparkSession
     base = spread(history.where(F.col("is_anomaly").isNotNull())).withColumns({
         "sev": severity_score("severity", base=0).cast("double"),
-        "label": F.col("is_anomaly").cast("double"),
-        "type_key": F.col("event_type"), "loc_key": F.col("location")})
-    rows, dummies = _dummy_frame(base, ["type_key", "loc_key"])
+        "label": F.col("is_anomaly").cast("double")})
+    rows, vectors, slots = _with_value_vectors(base, ["event_type", "location"])
+    rows = rows.select("event_id", "sev", *vectors, "label")
     train, val, test = split_parts(rows, (0.75, 0.15, 0.10), 530)
     st = train.agg(F.avg("sev").alias("m"), F.stddev_samp("sev").alias("s")).collect()[0]
     mean, sd = (st["m"] or 0.0), (st["s"] or 0.0)
@@ -433,12 +470,11 @@ def train_neural_best_f1(history: DataFrame, candidates=(10, 50, 100, 200),
 
     train, val, test = prep(train), prep(val), prep(test)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    feats = ["sev_z", *dummies]
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    assembler = VectorAssembler(inputCols=["sev_z", *vectors], outputCol="features")
     results = []
     models = {}
     for it in candidates:
-        mlp = MultilayerPerceptronClassifier(layers=[len(feats), hidden, 2], seed=SEED,
+        mlp = MultilayerPerceptronClassifier(layers=[1 + slots, hidden, 2], seed=SEED,
                                              maxIter=it, labelCol="label")
         model = Pipeline(stages=[assembler, mlp]).fit(train)
         models[it] = model
@@ -469,21 +505,19 @@ def reconstruction_scores(history: DataFrame, k: int = 4) -> DataFrame:
         "hour_f": F.hour("event_time").cast("double"),
         "dom_f": F.dayofmonth("event_time").cast("double"),
         "month_f": F.month("event_time").cast("double"),
-        "year_f": F.year("event_time").cast("double"),
-        "type_key": F.col("event_type"), "loc_key": F.col("location"),
-        "sev_key": F.col("severity")})
-    rows, dummies = _dummy_frame(rows, ["type_key", "loc_key", "sev_key"])
-    d = 4 + len(dummies)
+        "year_f": F.year("event_time").cast("double")})
+    rows, vectors, slots = _with_value_vectors(rows, CATEGORIES)
+    d = 4 + slots
     k = max(1, min(k, d - 1))
     stages = [
         VectorAssembler(inputCols=["hour_f", "dom_f", "month_f", "year_f"], outputCol="cal"),
         StandardScaler(inputCol="cal", outputCol="cal_z", withMean=True, withStd=True),
-        VectorAssembler(inputCols=dummies, outputCol="dum"),
+        VectorAssembler(inputCols=vectors, outputCol="dum"),
         StandardScaler(inputCol="dum", outputCol="dum_c", withMean=True, withStd=False),
         VectorAssembler(inputCols=["cal_z", "dum_c"], outputCol="x"),
         PCA(k=k, inputCol="x", outputCol="z"),
     ]
-    rows = rows.select("event_id", "hour_f", "dom_f", "month_f", "year_f", *dummies).persist(
+    rows = rows.select("event_id", "hour_f", "dom_f", "month_f", "year_f", *vectors).persist(
         StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=stages).fit(rows)
     out = model.transform(rows)

@@ -171,11 +171,3 @@ def normalize_stored_events(stored: DataFrame) -> DataFrame:
         canonical("severity").alias("severity"),
         "details")
 
-
-def normalize_field_names(df: DataFrame) -> DataFrame:
-    """Rename PascalCase event columns to the snake_case ones."""
-    mapping = {pascal: name for name, pascal, _ in EVENT_FIELDS}
-    mapping["Timestamp"] = "event_time"
-    mapping["Is_Anomaly"] = "is_anomaly"
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df

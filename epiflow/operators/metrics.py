@@ -96,11 +96,6 @@ def confusion_by(df: DataFrame, group: list[str], prediction: str, label: str) -
         d(fn, F.col("positives")).alias("fn_rate"))
 
 
-def accuracy_by(df: DataFrame, group: list[str], prediction: str, label: str) -> DataFrame:
-    return df.groupBy(*group).agg(
-        F.avg((_c(prediction) == _c(label)).cast("double")).alias("accuracy"))
-
-
 def error_metrics_by(df: DataFrame, group: list[str], prediction: str, label: str) -> DataFrame:
     """MAE, MSE and R^2 of predictions; R^2 is null when labels are constant."""
     e = _c(prediction).cast("double") - _c(label).cast("double")

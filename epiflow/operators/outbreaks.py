@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import canonical, parse_event_time
-from epiflow.operators.reports import count_by, rank_rows
+from epiflow.operators.reports import count_by, filter_anomalies, rank_rows
 
 
 def combine_events(history: DataFrame, stored: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def combine_events(history: DataFrame, stored: DataFrame) -> DataFrame:
 
 def past_outbreaks(events: DataFrame) -> DataFrame:
     """Anomalous events per UTC date and canonical location."""
-    flagged = events.where(F.col("is_anomaly") == 1)
+    flagged = filter_anomalies(events)
     return (count_by(flagged, {"date": F.to_date("event_time"),
                                "location": canonical("location")})
             .withColumnRenamed("count", "n_anomalies"))
@@ -40,7 +40,7 @@ def outbreak_episodes(history: DataFrame) -> DataFrame:
     to one row per location and day; the window that finds the gaps holds days,
     never events. A single anomaly is an episode of its own.
     """
-    flagged = history.where((F.col("is_anomaly") == 1) & F.col("event_time").isNotNull() & F.col("location").isNotNull())
+    flagged = filter_anomalies(history).where(F.col("event_time").isNotNull() & F.col("location").isNotNull())
     days = (flagged.groupBy(canonical("location").alias("location"), F.to_date("event_time").alias("date"))
             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("location").orderBy("date")
@@ -64,8 +64,7 @@ def location_anomaly_rates(history: DataFrame) -> DataFrame:
 
 def monthly_top_locations(history: DataFrame, n: int = 3) -> DataFrame:
     """Per month, the n locations with the most anomalies (ties by name)."""
-    flagged = history.where((F.col("is_anomaly") == 1) & F.col("event_time").isNotNull()
-                            & F.col("location").isNotNull())
+    flagged = filter_anomalies(history).where(F.col("event_time").isNotNull() & F.col("location").isNotNull())
     counts = (count_by(flagged, {"month": F.trunc(F.to_date("event_time"), "month"),
                                  "location": canonical("location")})
               .withColumnRenamed("count", "n_anomalies"))

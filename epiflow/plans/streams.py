@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from epiflow.ml.registry import ModelRegistry
 from epiflow.plans.common import canon_sql, table
 from epiflow.session import job_dir, use_utc
+from epiflow.sources.predictions import read_predictions
+from epiflow.sources.store import read_event_store
 from epiflow.sources.topics import read_topic_stream
+from epiflow.streaming import sketches
 from epiflow.streaming import (
     hourly_type_counts, hourly_unique_locations as hourly_unique, ingest_routed_events as ingest,
     latest_snapshot, live_running_counts as running, load_deduplicated_events, load_event_store,
@@ -44,7 +47,7 @@ def run_ingest(spark: SparkSession, data_dir: str) -> dict:
 def ingest_routed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the routing consumer over the records; return the stored accepted events with their topics."""
     paths = run_ingest(spark, data_dir)
-    return spark.read.parquet(paths["store"]).select(
+    return read_event_store(spark, paths["store"]).select(
         "msg_id", "topic", "event_type", "event_time", "location", "severity", "details")
 
 
@@ -53,7 +56,7 @@ def load_event_store_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "load_event_store_typed", data_dir, fresh=True)
     run_until_done(load_event_store(topic_records(spark, data_dir), f"{base}/store",
                                     f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/store").select(
+    return read_event_store(spark, f"{base}/store").select(
         "msg_id", "event_type", "event_time", "location", "severity", "details")
 
 
@@ -61,7 +64,7 @@ def deduplicated_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every decodable record once, leaving out copies redelivered within ten minutes; return the store."""
     base = job_dir(spark, "deduplicated_event_stream", data_dir, fresh=True)
     run_until_done(load_deduplicated_events(topic_records(spark, data_dir), f"{base}/store", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/store").select(
+    return read_event_store(spark, f"{base}/store").select(
         "msg_id", "event_type", "event_time", "location", "severity", "details")
 
 
@@ -98,6 +101,19 @@ def approx_hourly_unique_locations(spark: SparkSession, data_dir: str) -> DataFr
         "window_start", "window_end", "n_locations_approx")
 
 
+def distinct_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct locations per hour, day and month, from summaries stored for each hour of the stream."""
+    base = job_dir(spark, "distinct_location_rollup", data_dir, fresh=True)
+    run_until_done(sketches.store_location_sketches(topic_records(spark, data_dir), f"{base}/out", f"{base}/checkpoint"))
+    return sketches.distinct_locations(spark.read.parquet(f"{base}/out"))
+
+
+def frequent_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations with about 2% of the stream's records or more, from a summary of fixed size."""
+    return sketches.frequent_locations(_snapshot_job(
+        spark, data_dir, "frequent_locations_stream", sketches.count_frequent_locations), share=0.02)
+
+
 def windowed_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute windows sliding by 30 s per type, location and severity, with a one-minute watermark."""
     base = job_dir(spark, "windowed_risk_counts", data_dir, fresh=True)
@@ -117,7 +133,7 @@ def score_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PipelineModel.load(f"{base}/model")
     run_until_done(score_anomalies(topic_records(spark, data_dir), model, f"{base}/out",
                                    f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").select(
+    return read_predictions(spark, f"{base}/out").select(
         "msg_id", "event_type", "event_time", "location", "severity", "details", "is_anomaly")
 
 
@@ -145,7 +161,7 @@ def score_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "score_with_latest_model", data_dir, fresh=True)
     run_until_done(score_latest(topic_records(spark, data_dir), reg, f"{base}/out",
                                 f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").select(
+    return read_predictions(spark, f"{base}/out").select(
         "msg_id", "event_type", "event_epoch", "location", "severity", "details",
         "model_version", "is_anomaly")
 

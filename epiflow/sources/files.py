@@ -64,8 +64,8 @@ def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
     The count follows the last tab, so keys may themselves hold tabs.
     """
     pattern = r"^(.*)\t(\d+)$"
-    v = F.col("value")
-    return spark.read.text(path).select(
+    v = F.col("line")
+    return read_lines(spark, path).select(
         F.regexp_extract(v, pattern, 1).alias("key"),
         F.regexp_extract(v, pattern, 2).cast("bigint").alias("count"))
 

@@ -10,6 +10,7 @@ from epiflow.operators.ingest import (
     decode_messages, event_columns, rejection_reason, route_topic,
 )
 from epiflow.sources.store import append_batch
+from epiflow.sources.topics import write_topics
 from epiflow.streaming.common import start
 
 
@@ -32,11 +33,10 @@ def ingest_routed_events(records: DataFrame, topics_path: str, store_path: str,
         dec = dec.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ok = dec.where(F.col("reason").isNull()).withColumn("topic", route_topic())
-            payloads = ok.select("topic", "value")
             if topic_sink is not None:
-                topic_sink(payloads, batch_id)
+                topic_sink(ok.select("topic", "value"), batch_id)
             else:
-                append_batch(payloads, topics_path, batch_id, partition_by=["topic"])
+                write_topics(ok, topics_path, batch_id=batch_id)
             append_batch(ok.select(*event_columns(ok, keep=("msg_id", "topic"))),
                          store_path, batch_id)
             append_batch(dec.where(F.col("reason").isNotNull())

@@ -15,20 +15,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiflow.functions import canonical
 from epiflow.operators.ingest import decode_messages, event_columns
-from epiflow.sources.store import append_batch
-from epiflow.streaming.common import start
+from epiflow.streaming.common import append_to_folder
 
 EVENT_SCHEMA = "msg_id long, event_type string, event_time timestamp, location string, severity string, details string"
 ALERT_SCHEMA = "date date, location string, threshold long, alerted_at timestamp"
 
 
-def _appended(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None):
-    """Append each micro-batch to the folder ``path`` exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, path, batch_id)
-    return start(rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
-
-
 def _first_deliveries(seconds: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Pass on the records of a bucket whose value did not arrive in the last ``seconds``."""
     memory = pd.Timedelta(seconds=seconds).value // 1000
@@ -70,7 +62,7 @@ def load_deduplicated_events(records: DataFrame, store_path: str, checkpoint: st
         F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"))
     fresh = rows.groupBy("bucket").applyInPandasWithState(
         _first_deliveries(seconds), EVENT_SCHEMA, "digests array<string>, arrived array<long>", "append", GroupStateTimeout.NoTimeout)
-    return _appended(fresh, store_path, checkpoint, trigger)
+    return append_to_folder(fresh, store_path, checkpoint, trigger)
 
 
 def _crossing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -102,4 +94,4 @@ def raise_outbreak_alerts(predictions: DataFrame, thresholds: DataFrame, alerts_
     due = flagged.join(limits, "location", "left").withColumn("threshold", F.coalesce("threshold", F.lit(0)))
     alerts = due.groupBy("date", "location").applyInPandasWithState(
         _crossing, ALERT_SCHEMA, "counted long, alerted boolean", "append", GroupStateTimeout.NoTimeout)
-    return _appended(alerts, alerts_path, checkpoint, trigger)
+    return append_to_folder(alerts, alerts_path, checkpoint, trigger)

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 from epiflow.operators import lines
 
 
@@ -5,18 +8,16 @@ def _lines(spark, values):
     return spark.createDataFrame([(v,) for v in values], "line string")
 
 
-def test_two_valid_lines_give_four_keys(spark):
-    df = _lines(spark, ["1,health_mention,2024-01-01 00:00:00,Chicago,low,x",
-                        "2,general_health_report,2024-01-01 00:00:00,Tokyo,high,y"])
-    got = {r["key"]: r["count"] for r in lines.key_counts(df).collect()}
-    assert got == {"health_mention": 1, "Chicago": 1, "general_health_report": 1, "Tokyo": 1}
-
-
-def test_short_and_blank_lines_are_dropped_and_keys_merge(spark):
-    df = _lines(spark, ["1,Event1", "   \t", "", "2,Event2,t,Location2,low,details, with comma",
-                        "\t3,Location2,t,Event2\r", "4,,t,"])
-    got = {r["key"]: r["count"] for r in lines.key_counts(df).collect()}
-    assert got == {"Event2": 2, "Location2": 2, "": 2}
+def test_keys_are_the_second_and_fourth_field(spark):
+    # made-up lines of one to seven fields, with padding and blank lines between
+    draw, values, want = random.Random(6), ["  ", "\t", ""], Counter()
+    for _ in range(500):
+        fields = [draw.choice(["", "north", "south", "flu", "cold", "two words"]) for _ in range(draw.randint(1, 7))]
+        fields[0] = str(draw.randrange(100))
+        values.append(draw.choice(["", " ", "\t"]) + ",".join([*fields, "end"]) + draw.choice(["", "\r", "  "]))
+        if len(fields) + 1 >= 4:
+            want.update([fields[1], [*fields, "end"][3]])
+    assert {r["key"]: r["count"] for r in lines.key_counts(_lines(spark, values)).collect()} == want
 
 
 def test_empty_input(spark):
@@ -24,12 +25,15 @@ def test_empty_input(spark):
     assert lines.reduce_key_counts(_lines(spark, [])).count() == 0
 
 
-def test_reducer_counts_lines_and_ignores_values(spark):
-    df = _lines(spark, ["Event1\t1", "Event1\t5", "Location1\t1", "Location2\t1", "Event2\t1"])
-    got = {r["key"]: r["count"] for r in lines.reduce_key_counts(df).collect()}
-    assert got == {"Event1": 2, "Location1": 1, "Location2": 1, "Event2": 1}
-    weighted = {r["key"]: r["count"] for r in lines.reduce_key_counts(df, weighted=True).collect()}
-    assert weighted["Event1"] == 6
+def test_reducing_counts_or_sums_per_key(spark):
+    draw = random.Random(7)
+    pairs = [(draw.choice(["a", "b b", "ü"]), draw.randrange(1, 9)) for _ in range(300)]
+    rows = _lines(spark, [f"{key}\t{value}" for key, value in pairs])
+    counted, summed = Counter(key for key, _ in pairs), Counter()
+    for key, value in pairs:
+        summed[key] += value
+    assert {r["key"]: r["count"] for r in lines.reduce_key_counts(rows).collect()} == counted
+    assert {r["key"]: r["count"] for r in lines.reduce_key_counts(rows, weighted=True).collect()} == summed
 
 
 def test_word_count_splits_on_unicode_white_space(spark):

@@ -5,10 +5,12 @@ import datetime as dt
 import os
 import random
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
+from epiflow.ml.features import TIME_FEATURES, risk_features, risk_pipeline, risk_stages, risk_training_rows
 from epiflow.ml.registry import ModelRegistry
-from epiflow.ml.training import train_anomaly_forest
+from epiflow.ml.training import retrain_and_promote, train_anomaly_forest, tune_forest_tree_counts, tune_risk_model
 
 
 def _history(spark, n=3000):
@@ -48,21 +50,22 @@ def test_registry_versions(spark, scratch):
     assert v == "v2" and loaded is reg.load_latest()[1]
 
 
-def test_risk_pipeline_has_nine_stages():
-    from epiflow.ml.features import risk_pipeline
-    assert len(risk_pipeline().getStages()) == 9
-    assert len(risk_pipeline("minmax", "forest").getStages()) == 9
+def test_risk_vector_has_a_slot_per_value_and_time_feature(spark):
+    rows = risk_training_rows(_history(spark, 400))
+    vectors = Pipeline(stages=risk_stages(None)).fit(rows).transform(rows)
+    sizes = {len(r.features) for r in vectors.select("features").collect()}
+    assert sizes == {3 + 4 + 3 + len(TIME_FEATURES)}
 
 
-def test_risk_features_shape(spark):
-    from epiflow.ml.features import risk_features
-    df = spark.createDataFrame([(dt.datetime(2023, 5, 1, 10, 0, 0),), (dt.datetime(2023, 5, 2, 11, 0, 0),)],
-                               "event_time timestamp")
-    out = risk_features(df, "2026-01-01")
-    assert {"days_since_event", "hour", "day_of_week", "month", "event_epoch"} <= set(out.columns)
-    assert dict(out.dtypes)["event_epoch"] == "bigint"
-    r = out.orderBy("event_time").collect()[0]
-    assert r["days_since_event"] == 976 and r["hour"] == 10 and r["event_epoch"] == 1682935200
+def test_risk_features_follow_the_calendar(spark):
+    draw = random.Random(8)
+    times = [dt.datetime(2023, 1, 1) + dt.timedelta(seconds=draw.randrange(3 * 365 * 86_400)) for _ in range(200)]
+    got = risk_features(spark.createDataFrame([(t,) for t in times], "event_time timestamp"), "2025-06-15").collect()
+    for row in got:
+        t = row.event_time
+        assert row.days_since_event == (dt.date(2025, 6, 15) - t.date()).days
+        assert (row.hour, row.month, row.day_of_week) == (t.hour, t.month, t.isoweekday() % 7 + 1)
+        assert row.event_epoch == int(t.replace(tzinfo=dt.timezone.utc).timestamp())
 
 
 def test_promotion_needs_both_metrics_strictly_higher():
@@ -123,3 +126,31 @@ def test_store_scoring_writes_nothing_without_a_version(spark, scratch, sf_small
     assert got.count() == parseable
     assert {r["model_version"] for r in got.select("model_version").distinct().collect()} == {"v1"}
     assert got.where("is_anomaly is null").count() == 0
+
+
+def test_promotion_publishes_a_better_model_only(spark, scratch):
+    history = _history(spark, 1500)
+    registry = ModelRegistry(spark, os.path.join(scratch, "reg"))
+    # the current model has learned the opposite of the truth
+    reversed_labels = history.withColumn("is_anomaly", 1 - F.col("is_anomaly"))
+    registry.publish(risk_pipeline(maxDepth=3, maxBins=16).fit(risk_training_rows(reversed_labels)))
+    first = retrain_and_promote(history, registry).first()
+    assert first.promoted and first.candidate_auc > first.current_auc and registry.latest_version() == "v2"
+    # the same data gives the same model, which is no better than itself
+    again = retrain_and_promote(history, registry).first()
+    assert not again.promoted and again.candidate_auc == again.current_auc and registry.versions() == [1, 2]
+
+
+def test_tuning_small_grids(spark):
+    history = _history(spark, 1200)
+    for kind in ("forest", "gbt"):
+        best, grid, tuned, _, auc = tune_risk_model(
+            history, kind, "minmax", {"maxDepth": (1, 3), "maxBins": (16,)}, folds=2, num_trees=5)
+        assert len(grid) == len(tuned.avgMetrics) == 2 and 0.8 < auc <= 1
+        depths = [next(v for p, v in point.items() if p.name == "maxDepth") for point in grid]
+        assert best.stages[-1].getMaxDepth() == depths[tuned.avgMetrics.index(max(tuned.avgMetrics))]
+    got = tune_forest_tree_counts(history, trees=(3, 6), depths=(1, 3), bins=(16,), folds=2).collect()
+    assert [(r.max_depth, r.max_bins, r.num_trees) for r in got] == [(1, 16, 3), (1, 16, 6), (3, 16, 3), (3, 16, 6)]
+    best, = (r for r in got if r.is_best)
+    assert best.mean_cv_auc == max(r.mean_cv_auc for r in got) and 0.8 < best.test_auc <= 1
+    assert all(r.test_auc is None for r in got if not r.is_best)

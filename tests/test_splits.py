@@ -1,6 +1,8 @@
 import math
+import os
 
 from epiflow.operators import splits
+from epiflow.plans import evaluation
 
 
 def test_parts_are_complete_stable_and_sized(spark):
@@ -23,6 +25,15 @@ def test_sample_full_fraction_keeps_all(spark):
     assert s.count() == splits.sample_events(df, 0.3, seed=42).count()
 
 
+def test_the_history_splits_alike_in_one_and_in_many_partitions(spark, data_root, scratch):
+    history = spark.read.parquet(os.path.join(data_root, "odd", "event_history.parquet"))
+    for n in (1, 8):
+        history.repartition(n).write.parquet(os.path.join(scratch, str(n), "event_history.parquet"))
+    for job in (evaluation.train_test_split, evaluation.train_val_test_split):
+        one, many = (job(spark, os.path.join(scratch, n)) for n in ("1", "8"))
+        assert one.count() == history.count() and one.exceptAll(many).count() == 0
+
+
 def test_split_by_id_does_not_depend_on_partitions(spark):
     rows = spark.range(5000).withColumnRenamed("id", "event_id")
     parts = [[{r["event_id"] for r in part.collect()} for part in splits.split_parts(rows.repartition(n), (0.8, 0.2))]

@@ -9,6 +9,8 @@ from epiflow.session import job_dir
 
 # Rows that one window partition of a distributed ranking holds on average.
 RANK_BUCKET_ROWS = 2_000
+# Bits of the table that rules out keys before a join: 4 MB.
+FILTER_BITS = 2 ** 25
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,21 @@ def ranked(df: DataFrame, group: list[str], position: Column, order: list[Column
 def unit_hash(*cols: Column) -> Column:
     """A number from 0 (included) to 1 (excluded), fixed by the values of ``cols``."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(2 ** 53))
+
+
+def with_maybe(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Add ``maybe``: false only if the row's key does not occur in ``wanted``.
+
+    Wanted keys set bits in a table of at most 4 MB, however many there are, so
+    it can be sent to all tasks. Rows that are ruled out need no shuffled join;
+    the more keys there are, the fewer rows are ruled out. Null keys are not
+    wanted.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = (wanted.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (position % 8).cast("int")) == 1
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket", "left")
+            .withColumn("maybe", F.coalesce(found & F.col(key).isNotNull(), F.lit(False))).drop("_bucket", "_bits"))

@@ -1,15 +1,17 @@
 """Near-duplicate documents by MinHash over five-word shingles.
 
 Documents with the same words in the same order are one text. Each text gets
-252 minima of universal hash functions over its distinct shingles; texts that
-agree on six minima in a row (a band) are candidates. Candidates are first
-compared by their signatures, then confirmed on their full shingle sets, and
-connected components of the confirmed links form the groups.
+192 minima of universal hash functions over its distinct shingles; texts that
+agree on six minima in a row (a band) are candidates, as 99.8 % of the pairs at
+the similarity sought do. Candidates are first compared by their signatures,
+then confirmed on their full shingle sets, and connected components of the
+confirmed links form the groups.
 
 In a band's bucket every text is compared with the smallest one. Most buckets
 then lie in one component and are done. In the others, the texts of different
-components are compared in blocks on their full shingle sets, so that no link
-between two of them is lost to a smallest text that happens to match neither.
+components are compared in blocks, so that no link between two of them is lost
+to a smallest text that happens to match neither: first by signatures, which
+leaves few texts, and those on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -18,18 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.blocks import block_pairs
-from epiflow.llm.common import stored, table
+from epiflow.llm.common import stored, table, with_maybe
 from epiflow.llm.components import connected_components
 from epiflow.llm.shingles import content_key, shingle_set, word_hashes
 
-BANDS, BAND_ROWS = 42, 6
+BANDS, BAND_ROWS = 32, 6
 HASHES = BANDS * BAND_ROWS
 SIMILARITY_PERCENT = 75
-# A pair at the similarity sought has an estimate this low once in 10 million.
+# A pair at the similarity sought has an estimate this low once in a million.
 LEAST_ESTIMATE = 0.60
 BLOCK_TEXTS = 256
 
@@ -89,6 +91,27 @@ def _similar(x: bytes, y: bytes) -> bool:
     return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
 
 
+def _near(signs: np.ndarray, i: int, allowed: np.ndarray, band: int) -> np.ndarray:
+    """Places before ``i`` of allowed texts with a similar signature, in the first band only that both texts share."""
+    places = np.flatnonzero(allowed)
+    equal = signs[places] == signs[i]
+    alike = equal.mean(axis=1) >= LEAST_ESTIMATE
+    shared = equal[alike].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+    return places[alike][shared.argmax(axis=1) == band]
+
+
+def _suspects(group: pd.DataFrame) -> pd.DataFrame:
+    """The texts of two blocks of a bucket whose signature is like that of a text of another component."""
+    signs = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, HASHES)
+    parts, band = group["component_id"].to_numpy(), group["band"].iat[0]
+    found = np.zeros(len(parts), dtype=bool)
+    for i in range(1, len(parts)):
+        near = _near(signs, i, parts[:i] != parts[i], band)
+        found[near] = True
+        found[i] |= len(near) > 0
+    return group.loc[found, ["bucket", "doc_id"]]
+
+
 def _across(group: pd.DataFrame) -> pd.DataFrame:
     """Links that join different components within two blocks of a bucket.
 
@@ -97,13 +120,13 @@ def _across(group: pd.DataFrame) -> pd.DataFrame:
     """
     signs = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, HASHES)
     ids, parts, own, sets = (group[c].to_numpy() for c in ("doc_id", "component_id", "own", "shingles"))
-    parts, two_blocks = parts.copy(), group["left"].iat[0] != group["right"].iat[0]
+    parts, two_blocks, band = parts.copy(), group["left"].iat[0] != group["right"].iat[0], group["band"].iat[0]
     links = []
     for i in range(1, len(ids)):
-        near = (signs[:i] == signs[i]).mean(axis=1) >= LEAST_ESTIMATE
+        allowed = parts[:i] != parts[i]
         if two_blocks:
-            near &= own[:i] != own[i]
-        for j in np.flatnonzero(near):
+            allowed &= own[:i] != own[i]
+        for j in _near(signs, i, allowed, band):
             if parts[i] != parts[j] and _similar(sets[i], sets[j]):
                 parts[parts == parts[j]] = parts[i]
                 links.append((ids[i], ids[j]))
@@ -118,9 +141,19 @@ def _both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _in_blocks(members: DataFrame) -> GroupedData:
+    """Bucket members in pairs of blocks; those of a bucket's largest component meet the others only."""
+    keys = ["bucket", "left", "right"]
+    # a fixed number of tasks: the rows are few, but comparing them takes long
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return block_pairs(members, "bucket", "doc_id", BLOCK_TEXTS, visits=F.col("in_largest")).repartition(tasks, *keys).groupBy(*keys)
+
+
 def _shingle_sets(documents: DataFrame, members: DataFrame) -> DataFrame:
     """``(doc_id, shingles)`` of the documents that ``members`` names."""
-    texts = documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = members.select("doc_id").distinct()
+    texts = (with_maybe(documents, "doc_id", named).where("maybe").drop("maybe")
+             .join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return stored(texts.mapInPandas(_sets, "doc_id long, shingles binary"), "shingle_sets")
 
 
@@ -143,26 +176,29 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))).alias("band", "bucket")
-    members = texts.select("doc_id", band).drop("band")
+    members = texts.select("doc_id", band)
     buckets = stored(members.groupBy("bucket").agg(F.min("doc_id").alias("first"),
                                                    F.count("*").alias("size")).where("size > 1"), "buckets")
-    starred = (members.join(buckets, "bucket").where("doc_id <> first")
+    shared = stored(members.join(buckets, "bucket"), "shared_buckets")
+    starred = (shared.where("doc_id <> first")
                .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
     pairs = stored(_both(starred, texts, "signature").mapInPandas(_alike, "a long, b long"), "pairs")
     sets = _shingle_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     links = stored(_both(pairs, sets, "shingles").mapInPandas(_confirmed, "a long, b long"), "near_duplicate_links")
     parts = stored(connected_components(links), "components")
 
-    placed = (members.join(buckets.where("size > 2").select("bucket"), "bucket")
-              .join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-             .where("low < high").select("bucket"))
-    open_members = stored(placed.join(mixed, "bucket"), "open_buckets")
-    described = open_members.join(texts.select("doc_id", "signature"), "doc_id").join(
-        _shingle_sets(documents, open_members), "doc_id")
-    more = stored(block_pairs(described, "bucket", "doc_id", BLOCK_TEXTS).groupBy("bucket", "left", "right")
-                  .applyInPandas(_across, "a long, b long"), "near_duplicate_links")
+    placed = (shared.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("bucket", "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
+    mixed = (placed.groupBy("bucket", "component_id").count().groupBy("bucket")
+             .agg(F.max_by("component_id", "count").alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
+    open_members = stored(placed.join(mixed, "bucket").select("bucket", "band", "doc_id", "component_id",
+                                                              (F.col("component_id") == F.col("largest")).alias("in_largest")), "open_buckets")
+    signatures = texts.select("doc_id", "signature")
+    suspects = stored(_in_blocks(open_members.join(signatures, "doc_id")).applyInPandas(
+        _suspects, "bucket long, doc_id long").distinct(), "suspects")
+    described = (open_members.join(suspects, ["bucket", "doc_id"]).join(signatures, "doc_id")
+                 .join(_shingle_sets(documents, suspects), "doc_id"))
+    more = stored(_in_blocks(described).applyInPandas(_across, "a long, b long"), "near_duplicate_links")
     parts = stored(connected_components(links.union(more)), "components")
 
     firsts = (texts.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -179,9 +215,14 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Keeps every column. Of rows that repeat a ``doc_id`` one stays; all
     documents without an id stay.
     """
-    kept = group_near_duplicates(documents).where("kept").select("doc_id")
-    firsts = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
-    return firsts.union(documents.where("doc_id is null"))
+    verdicts = stored(group_near_duplicates(documents).where("doc_id is not null")
+                      .groupBy("doc_id").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("rows"))
+                      .where("rows > 1 or not stays"), "touched_documents")
+    rows = with_maybe(documents.select("doc_id", F.struct("*").alias("document")), "doc_id", verdicts)
+    # only rows that may be dropped are shuffled
+    looked_up = (rows.where("maybe").join(verdicts, "doc_id", "left").where("stays is null or stays")
+                 .dropDuplicates(["doc_id"]))
+    return rows.where("not maybe").select("document.*").union(looked_up.select("document.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,22 @@ combinations are taken whole where needed to sample enough of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.llm.common import stored, table, unit_hash
 from epiflow.llm.text_features import gram_profile
 
 TOPICS = 8
+# Tokens are counted by bytes, which also holds for scripts without spaces.
+BYTES_PER_TOKEN = 4
 PROFILE_SIZE = 64
 # Exponents on the observed shares; below 1 they lift what is rare.
 TEMPERATURES = {"source": 0.7, "lang": 0.9, "topic": 0.95}
@@ -35,33 +37,32 @@ TOLERANCE = 1e-4
 IDLE_SWEEPS = 20
 
 
-def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = [text or "" for text in batch["text"]]
-        yield batch.drop(columns="text").assign(
-            tokens=[len(text.split()) + 1 for text in texts],
-            profile=[gram_profile(text, PROFILE_SIZE) for text in texts])
+def _profiles(texts: pd.Series) -> pd.DataFrame:
+    whole = [text or "" for text in texts]
+    return pd.DataFrame({"tokens": [len(text.encode("utf-8")) // BYTES_PER_TOKEN + 1 for text in whole],
+                         "profile": [gram_profile(text, PROFILE_SIZE) for text in whole]})
 
 
-def with_topics(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """``(doc_id, source, lang, tokens, topic)`` of each document.
+def _profiled(documents: DataFrame, keep: Column) -> DataFrame:
+    """``keep`` beside the source, language, tokens and profile of each document."""
+    # evaluated once for each row, wherever tokens and profile are used
+    profiles = F.pandas_udf(_profiles, "tokens long, profile array<double>").asNondeterministic()
+    return (documents.select(keep, *(F.coalesce(c, F.lit("unknown")).alias(c) for c in ("source", "lang")), profiles("text").alias("_text"))
+            .select("*", "_text.*").drop("_text"))
 
-    ``tokens`` counts words separated by white space, and one for the end of
-    the document. Null sources and languages become ``unknown``.
-    """
-    named = documents.select("doc_id", "text", *(F.coalesce(c, F.lit("unknown")).alias(c) for c in ("source", "lang")))
-    kind = dict(documents.dtypes)["doc_id"]
-    profiled = stored(named.mapInPandas(
-        _profiles, f"doc_id {kind}, source string, lang string, tokens long, profile array<double>"), "profiles")
+
+def learn_topics(profiled: DataFrame, topics: int = TOPICS) -> Callable[[DataFrame], DataFrame]:
+    """Cluster the profiles; returns what replaces the profile of such rows by their ``topic``."""
     means = stored(profiled.groupBy("lang").agg(vector_to_array(
         Summarizer.mean(array_to_vector("profile"))).alias("mean")), "language_means")
-    centred = profiled.join(means, "lang").select(
-        "doc_id", "source", "lang", "tokens",
-        array_to_vector(F.zip_with("profile", "mean", lambda p, m: p - m)).alias("features"))
+
+    def centred(rows: DataFrame) -> DataFrame:
+        off = F.zip_with("profile", "mean", lambda p, m: p - m)
+        return rows.join(means, "lang").withColumn("features", array_to_vector(off)).drop("profile", "mean")
     if profiled.isEmpty():
-        return centred.drop("features").withColumn("topic", F.lit(0))
-    model = KMeans(k=topics, initMode="random", maxIter=10, seed=5, predictionCol="topic", solver="row").fit(centred)
-    return model.transform(centred).drop("features")
+        return lambda rows: centred(rows).drop("features").withColumn("topic", F.lit(0))
+    model = KMeans(k=topics, initMode="random", maxIter=10, seed=5, predictionCol="topic", solver="row").fit(centred(profiled))
+    return lambda rows: model.transform(centred(rows)).drop("features")
 
 
 def tempered_targets(cells: DataFrame, dimensions: dict[str, float]) -> dict[str, DataFrame]:
@@ -147,6 +148,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], least_share: float = 0
     return cells.groupBy().applyInPandas(_raked(list(targets), least_share), f"{schema}, weight double, probability double")
 
 
+def _learn_mixture(documents: DataFrame, dimensions: dict[str, float], seed: int,
+                   least_share: float) -> tuple[DataFrame, Callable[[DataFrame, Column], DataFrame]]:
+    """The profiled documents, and what adds ``topic``, ``probability`` and ``sampled`` to such rows, given their ids."""
+    profiled = stored(_profiled(documents, F.col("doc_id")), "profiles")
+    with_topics = learn_topics(profiled)
+    cells = stored(with_topics(profiled).groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "mixture_cells")
+    raked = rake(cells, tempered_targets(cells, dimensions), least_share)
+    chances = stored(raked.select(*dimensions, "probability"), "chances")
+
+    def decide(rows: DataFrame, doc_id: Column) -> DataFrame:
+        return with_topics(rows).join(chances, list(dimensions)).withColumn(
+            "sampled", unit_hash(F.lit(seed), doc_id) < F.col("probability"))
+    return profiled, decide
+
+
 def sample_mixture(documents: DataFrame, dimensions: dict[str, float] = TEMPERATURES, seed: int = 0,
                    least_share: float = LEAST_SHARE) -> DataFrame:
     """Decide for documents ``(doc_id, text, source, lang)`` which to sample.
@@ -159,13 +175,19 @@ def sample_mixture(documents: DataFrame, dimensions: dict[str, float] = TEMPERAT
     seed, so repeated rows share it. Null texts count as one token. Other
     columns are ignored; an empty table gives no rows.
     """
-    rows = stored(with_topics(documents), "topics")
-    cells = stored(rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "mixture_cells")
-    raked = rake(cells, tempered_targets(cells, dimensions), least_share)
-    chances = stored(raked.select(*dimensions, "probability"), "chances")
-    return rows.join(chances, list(dimensions)).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability",
-        (unit_hash(F.lit(seed), F.col("doc_id")) < F.col("probability")).alias("sampled"))
+    profiled, decide = _learn_mixture(documents, dimensions, seed, least_share)
+    return decide(profiled, F.col("doc_id")).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def keep_sampled(documents: DataFrame, dimensions: dict[str, float] = TEMPERATURES, seed: int = 0,
+                 least_share: float = LEAST_SHARE) -> DataFrame:
+    """The documents that :func:`sample_mixture` samples, with every column.
+
+    Each row is decided where it is read, so texts are not shuffled.
+    """
+    _, decide = _learn_mixture(documents, dimensions, seed, least_share)
+    rows = _profiled(documents, F.struct("*").alias("document"))
+    return decide(rows, F.col("document.doc_id")).where("sampled").select("document.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

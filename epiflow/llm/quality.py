@@ -10,14 +10,14 @@ that neither has seen turns the two scores into one calibrated probability.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.common import stored, table, unit_hash
@@ -41,16 +41,23 @@ def _one_hot(value: str | None, size: int) -> list[float]:
     return spot
 
 
-def _views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        text_view, page_view = [], []
-        for text, source, lang in zip(batch["text"], batch["source"], batch["lang"]):
-            text = text or ""
-            text_view.append([*gram_profile(text, PROFILE_SIZE), *writing_style(text)])
-            lines = text.count("\n") + 1
-            page_view.append([*_one_hot(source, SOURCE_BUCKETS), *_one_hot(lang, LANGUAGE_BUCKETS),
-                              np.log1p(len(text)), np.log1p(lines), np.log1p(len(text) / lines)])
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "text_view": text_view, "page_view": page_view})
+def _described(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.DataFrame:
+    """Both views of each document."""
+    text_view, page_view = [], []
+    for text, source, lang in zip(texts, sources, langs):
+        text = text or ""
+        text_view.append([*gram_profile(text, PROFILE_SIZE), *writing_style(text)])
+        lines = text.count("\n") + 1
+        page_view.append([*_one_hot(source, SOURCE_BUCKETS), *_one_hot(lang, LANGUAGE_BUCKETS),
+                          np.log1p(len(text)), np.log1p(lines), np.log1p(len(text) / lines)])
+    return pd.DataFrame({"text_view": text_view, "page_view": page_view})
+
+
+def _with_views(documents: DataFrame, *keep: Column) -> DataFrame:
+    """The columns ``keep`` of each document beside its two views."""
+    # evaluated once for each row, wherever the views are used
+    views = F.pandas_udf(_described, "text_view array<float>, page_view array<float>").asNondeterministic()
+    return documents.select(*keep, views("text", "source", "lang").alias("_views")).select("*", "_views.*").drop("_views")
 
 
 def _fit(view: str, labelled: DataFrame, handed: DataFrame | None) -> LogisticRegressionModel:
@@ -76,20 +83,8 @@ def _scored(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> Data
     return rows
 
 
-def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score documents ``(doc_id, text, source, lang)`` from labels ``(doc_id, quality)``.
-
-    Returns ``(doc_id, text_score, page_score, quality, kept)`` per row:
-    ``quality`` is the calibrated chance that the document is good and ``kept``
-    tells whether it reaches ``LEAST_QUALITY``. Null texts count as empty, null
-    sources and languages as a value of their own; labels that are null or have
-    no document are ignored. Unless both classes occur among the labels, all
-    scores are null and every document is kept. Repeated rows get equal scores.
-    Other columns are ignored; an empty table gives no rows.
-    """
-    kind = dict(documents.dtypes)["doc_id"]
-    views = stored(documents.select("doc_id", "text", "source", "lang").mapInPandas(
-        _views, f"doc_id {kind}, text_view array<float>, page_view array<float>"), "quality_views")
+def _learn(views: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit the classifiers; returns what adds ``text_score``, ``page_score``, ``quality`` and ``kept`` to views."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     chosen = unit_hash(F.lit("label"), F.col("doc_id")) < MOST_LABELLED / max(known.count(), 1)
     labelled = stored(views.join(known.where(chosen), "doc_id"), "labelled_views")
@@ -97,8 +92,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     training, calibration = labelled.where(~for_calibration), labelled.where(for_calibration)
     if min(rows.select("label").distinct().count() for rows in (training, calibration)) < 2:
         none = F.lit(None).cast("double")
-        return views.select("doc_id", none.alias("text_score"), none.alias("page_score"), none.alias("quality"),
-                            F.lit(True).alias("kept"))
+        return lambda rows: rows.withColumns({"text_score": none, "page_score": none, "quality": none, "kept": F.lit(True)})
 
     models = {view: _fit(view, training, None) for view in ("text_view", "page_view")}
     unlabelled = views.join(known.select("doc_id"), "doc_id", "left_anti")
@@ -110,10 +104,40 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     both = VectorAssembler(inputCols=["text_view_odds", "page_view_odds"], outputCol="odds")
     combine = LogisticRegression(featuresCol="odds", maxIter=50).fit(both.transform(_scored(calibration, models)))
-    result = combine.transform(both.transform(_scored(views, models)))
-    quality = vector_to_array("probability")[1]
-    return result.select("doc_id", F.col("text_view_score").alias("text_score"), F.col("page_view_score").alias("page_score"),
-                         quality.alias("quality"), (quality >= LEAST_QUALITY).alias("kept"))
+
+    def judge(rows: DataFrame) -> DataFrame:
+        judged = combine.transform(both.transform(_scored(rows, models))).withColumn("quality", vector_to_array("probability")[1])
+        return (judged.withColumn("kept", F.col("quality") >= LEAST_QUALITY)
+                .withColumnsRenamed({"text_view_score": "text_score", "page_view_score": "page_score"}))
+    return judge
+
+
+def _stored_views(documents: DataFrame) -> DataFrame:
+    return stored(_with_views(documents, F.col("doc_id")), "quality_views")
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents ``(doc_id, text, source, lang)`` from labels ``(doc_id, quality)``.
+
+    Returns ``(doc_id, text_score, page_score, quality, kept)`` per row:
+    ``quality`` is the calibrated chance that the document is good and ``kept``
+    tells whether it reaches ``LEAST_QUALITY``. Null texts count as empty, null
+    sources and languages as a value of their own; labels that are null or have
+    no document are ignored. Unless both classes occur among the labels, all
+    scores are null and every document is kept. Repeated rows get equal scores.
+    Other columns are ignored; an empty table gives no rows.
+    """
+    views = _stored_views(documents)
+    return _learn(views, labels)(views).select("doc_id", "text_score", "page_score", "quality", "kept")
+
+
+def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that :func:`classify_quality` keeps, with every column.
+
+    Each row is judged where it is read, so texts are not shuffled.
+    """
+    judge = _learn(_stored_views(documents), labels)
+    return judge(_with_views(documents, F.struct("*").alias("document"))).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

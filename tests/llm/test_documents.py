@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.html_extraction import extract_main_text, main_text
 from epiflow.llm.language_id import identify_languages
-from epiflow.llm.mixing import TEMPERATURES, rake, sample_mixture, tempered_targets
-from epiflow.llm.quality import classify_quality
+from epiflow.llm.mixing import TEMPERATURES, keep_sampled, rake, sample_mixture, tempered_targets
+from epiflow.llm.quality import classify_quality, drop_low_quality
 from epiflow.llm.surrogates import replace_personal_data, resolve_clashes, surrogate
 
 WORDS = {"en": "the of and with this that from which have were their would", "de": "der und nicht auch eine werden für über sich durch",
@@ -83,6 +83,25 @@ def test_mixture_samples_by_probability(written, odd_documents):
     assert sample_mixture(odd_documents.limit(0)).count() == 0
 
 
+def test_tokens_of_texts_without_spaces(spark):
+    # made-up texts of about the same number of bytes, with and without spaces
+    rows = [(i, ("a word or two " * 60) if i % 2 else ("これは文章です" * 40), "web", "en" if i % 2 else "ja") for i in range(40)]
+    got = sample_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).toPandas()
+    tokens = got.groupby("lang").tokens.sum()
+    assert tokens["ja"] == pytest.approx(tokens["en"], rel=0.01)
+
+
+def test_kept_and_sampled_documents_have_every_column(written, odd_documents):
+    labels = written.select("doc_id", "quality")
+    for documents in (written, odd_documents, odd_documents.limit(0)):
+        verdicts = classify_quality(documents, labels).where("kept").select("doc_id")
+        kept = drop_low_quality(documents, labels)
+        assert kept.columns == documents.columns and sorted(r[0] for r in verdicts.collect()) == sorted(r.doc_id for r in kept.collect())
+        sampled = keep_sampled(documents)
+        chosen = sample_mixture(documents).where("sampled").select("doc_id")
+        assert sampled.columns == documents.columns and sorted(r[0] for r in chosen.collect()) == sorted(r.doc_id for r in sampled.collect())
+
+
 def test_personal_data_is_replaced_in_kind(spark, odd_documents):
     # addresses, numbers and people are made up for this test
     texts = ["Write to anna.b@mail.example.com, +1 (743) 555-3824 or 217.94.102.185.", "Mr. John Smith met Mrs Smith.",

@@ -10,6 +10,7 @@ computed by :func:`epiflow.operators.metrics.auc_by`.
 
 from __future__ import annotations
 
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -343,6 +344,33 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry,
                     "candidate_auc double, candidate_accuracy double, promoted boolean")
 
 
+def backtest_risk_model(history: DataFrame) -> DataFrame:
+    """Refit the boosted risk model at the start of each quarter on the past alone, and score that quarter.
+
+    One row per quarter with labelled events, except the first: ``(quarter_start,
+    n_train, n_test, auc, accuracy)``. The area is null if the quarter has one
+    class only.
+    """
+    quarter = F.to_date(F.date_trunc("quarter", "event_time"))
+    rows = spread(risk_training_rows(history).withColumn("quarter", quarter)).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["quarter"]: r["count"] for r in rows.groupBy("quarter").count().orderBy("quarter").collect()}
+    trained, scored = {}, []
+    for start in list(sizes)[1:]:
+        past = rows.where(F.col("quarter") < F.lit(start))
+        trained[start] = sum(n for other, n in sizes.items() if other < start)
+        model = risk_pipeline("standard", "gbt", maxDepth=5, maxBins=64).fit(past)
+        scored.append(positive_probability(model.transform(rows.where(F.col("quarter") == F.lit(start))))
+                      .select("quarter", "p1", "label", "prediction"))
+    found = []
+    if scored:
+        right = {"correct": F.col("prediction") == F.col("label")}
+        found = auc_by(reduce(DataFrame.unionByName, scored), ["quarter"], "p1", "label", extra=right).collect()
+    rows.unpersist()
+    return history.sparkSession.createDataFrame(
+        [(r["quarter"], trained[r["quarter"]], r["n"], r["auc"], r["correct"] / r["n"]) for r in found],
+        "quarter_start date, n_train bigint, n_test bigint, auc double, accuracy double")
+
+
 # ------------------------------------------------------------ neural and clusters
 
 def train_risk_mlp(history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiflow.operators import alerts, outbreaks
+from epiflow.operators import alerts, outbreaks, trends
 from epiflow.operators.forecast import forecast_weekly_anomalies
 from epiflow.plans.common import canon_sql, date_sql, table
 from epiflow.session import job_dir
@@ -80,3 +80,41 @@ SELECT location, min(t) AS started_at, max(t) AS ended_at, count(*) AS n_anomali
 def forecast_location_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly anomalies of each location: forecasts for the coming four weeks, and for the last four beside the actual counts."""
     return forecast_weekly_anomalies(table(spark, data_dir, "event_history"))
+
+
+def location_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and anomalies of each event's location in the day and the week before it."""
+    return trends.location_trends(table(spark, data_dir, "event_history"))
+
+
+LOCATION_TREND_FEATURES_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, {C('location')} AS l, event_time AS t, coalesce(is_anomaly = 1, false)::INT AS a FROM event_history),
+f AS (SELECT event_id, count(*) OVER d AS events_1d, coalesce(sum(a) OVER d, 0)::BIGINT AS anomalies_1d,
+             count(*) OVER w AS events_7d, coalesce(sum(a) OVER w, 0)::BIGINT AS anomalies_7d
+      FROM e WHERE l IS NOT NULL AND t IS NOT NULL
+      WINDOW d AS (PARTITION BY l ORDER BY t RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+             w AS (PARTITION BY l ORDER BY t RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT * FROM (SELECT DISTINCT event_id FROM e) LEFT JOIN f USING (event_id)
+"""
+
+
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of each week that event details mention most above expectation."""
+    return trends.emerging_terms(table(spark, data_dir, "event_history"))
+
+
+EMERGING_TERMS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS id, CAST(date_trunc('week', timezone('UTC', event_time)) AS DATE) AS week, details
+           FROM event_history WHERE event_time IS NOT NULL AND details IS NOT NULL),
+k AS (SELECT DISTINCT id, week, lower(unnest(regexp_extract_all(details, '[\p{L}\p{M}]+'))) AS term FROM r),
+n AS (SELECT week, term, count(*) AS n FROM k GROUP BY 1, 2),
+w AS (SELECT week, count(*) AS n FROM r GROUP BY 1),
+p AS (SELECT w.week, w.n, sum(b.n) AS past FROM w JOIN w b ON b.week BETWEEN w.week - 28 AND w.week - 7
+      WHERE w.week - (SELECT min(week) FROM w) >= 28 GROUP BY 1, 2),
+s AS (SELECT n.week, n.term, n.n, p.n * coalesce((SELECT sum(b.n) FROM n b WHERE b.term = n.term AND b.week BETWEEN n.week - 28 AND n.week - 7), 0)
+             / p.past AS expected
+      FROM n JOIN p USING (week)),
+o AS (SELECT *, (n - expected) / sqrt(expected + 1) AS score FROM s)
+SELECT week AS week_start, row_number() OVER (PARTITION BY week ORDER BY round(score, 9) DESC, term) AS rank, term, n AS n_events, expected, score
+FROM o WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiflow.ml.features import TIME_FEATURES, risk_features, risk_pipeline, risk_stages, risk_training_rows
 from epiflow.ml.registry import ModelRegistry
-from epiflow.ml.training import retrain_and_promote, train_anomaly_forest, tune_forest_tree_counts, tune_risk_model
+from epiflow.ml.training import backtest_risk_model, retrain_and_promote, train_anomaly_forest, tune_forest_tree_counts, tune_risk_model
 
 
 def _history(spark, n=3000):
@@ -154,3 +154,13 @@ def test_tuning_small_grids(spark):
     best, = (r for r in got if r.is_best)
     assert best.mean_cv_auc == max(r.mean_cv_auc for r in got) and 0.8 < best.test_auc <= 1
     assert all(r.test_auc is None for r in got if not r.is_best)
+
+
+def test_backtest_knows_the_past_only(spark):
+    # an event every six hours from January on, so that two quarters are tested
+    history = _history(spark, 800).withColumn("event_time", F.timestamp_seconds(1_704_067_200 + 6 * 3600 * F.col("event_id")))
+    got = backtest_risk_model(history).orderBy("quarter_start").collect()
+    assert [(r.quarter_start, r.n_train, r.n_test) for r in got] == [(dt.date(2024, 4, 1), 364, 364), (dt.date(2024, 7, 1), 728, 72)]
+    assert all(r.auc > 0.8 and r.accuracy > 0.8 for r in got)
+    assert backtest_risk_model(history.where("event_time < '2024-07-01'")).collect() == got[:1]
+    assert backtest_risk_model(history.where("event_time < '2024-04-01'")).count() == 0

@@ -34,7 +34,10 @@ SLICE_VECTORS = 512
 def _centroids(vectors: DataFrame, n: int) -> np.ndarray:
     # about half a block each, and fewer than that where k-means itself would take long
     cells = max(2, round(min(2 * n / BLOCK_VECTORS, math.sqrt(n) / 2)))
-    points = vectors.select(array_to_vector("vector").alias("features"))
+    # scaled first, since the squares of very small components are zero
+    largest = F.array_max(F.transform("vector", F.abs))
+    points = (vectors.select("vector", largest.alias("largest"))
+              .select(array_to_vector(F.transform("vector", lambda x: x / F.col("largest"))).alias("features")))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=17).fit(points)
     return unit_rows(pd.Series(model.clusterCenters()))
 

@@ -19,15 +19,16 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "menu", "nav",
-               "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share",
+               "comments", "complementary", "consent", "contentinfo", "cookie", "cookiebar", "cookies", "disqus", "footer",
+               "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination",
+               "popup", "promo", "related", "search", "share",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 # Words that a name of page furniture may have before and after those: site-footer, comment-list.
 BEFORE_ASIDE = {"article", "blog", "bottom", "entry", "global", "js", "left", "main", "mobile", "page", "post", "primary",
                 "right", "secondary", "site", "sub", "top"}
 AFTER_ASIDE = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content",
                "form", "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "panel", "posts",
-               "right", "section", "slot", "stories", "text", "top", "wrap", "wrapper"}
+               "right", "section", "slot", "stories", "text", "thread", "top", "wrap", "wrapper"}
 # Elements that hold the article whatever they are called.
 NEVER_ASIDE = {"html", "body", "main", "article"}
 # A header belongs to the article inside one of these and to the site elsewhere.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from epiflow.llm.common import stored, table
 from epiflow.llm.html_blocks import Block, page_blocks
 
+# Part of the score of a page's own best container that the host's path must have there.
+LEAST_PART = 0.3
 # How much more a container counts whose tag or class says that it is the article.
 NAMED_ARTICLE = {"article": 1.5, "main": 1.3, "content": 1.2, "post": 1.2, "entry": 1.2, "story": 1.2}
 
@@ -41,13 +43,17 @@ def best_container(scores: dict[str, float]) -> str | None:
 
 
 def main_text(page: str | None, path: str | None) -> str:
-    """The blocks below ``path``, one per line; below the page's own best if it has no such path."""
+    """The blocks below ``path``, one per line.
+
+    Where the page has no such path, or only a small part of its text there, such
+    as a teaser, its own best container is read instead.
+    """
     blocks = page_blocks(page)
-    body = [b.text for b in blocks if not b.aside and path in b.paths]
-    if not body:
-        own = best_container(container_scores(blocks))
-        body = [b.text for b in blocks if not b.aside and (own in b.paths or own is None)]
-    return "\n".join(body)
+    scores = container_scores(blocks)
+    own = best_container(scores)
+    if path not in scores or scores[path] < LEAST_PART * scores[own]:
+        path = own
+    return "\n".join(b.text for b in blocks if not b.aside and (path in b.paths or path is None))
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -25,8 +25,8 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 # Texts of up to so many letters together are turned into vectors at once.
 LETTERS_AT_ONCE = 400_000
-# Letter runs whose vectors a task remembers before it starts anew.
-REMEMBERED_RUNS = 60_000
+# Letter runs whose vectors a task remembers before it starts anew, and that it adds up at once.
+REMEMBERED_RUNS, RUNS_AT_ONCE = 40_000, 10_000
 
 _CODE_BITS = np.uint64(21)
 
@@ -88,8 +88,11 @@ def text_vectors(texts: list[str | None], vectors: RunVectors) -> Iterator[np.nd
         runs, place = np.unique(np.concatenate(group), return_inverse=True)
         text = np.repeat(np.arange(len(group)), [len(g) for g in group])
         counts = np.bincount(text * len(runs) + place, minlength=len(group) * len(runs)).reshape(len(group), -1)
-        total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        yield (counts / total).astype(np.float32) @ vectors(runs)
+        shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        bundled = np.zeros((len(group), DIMENSIONS), np.float32)
+        for at_run in range(0, len(runs), RUNS_AT_ONCE):
+            bundled += shares[:, at_run:at_run + RUNS_AT_ONCE] @ vectors(runs[at_run:at_run + RUNS_AT_ONCE])
+        yield bundled
 
 
 def _bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -147,7 +147,9 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         ending = reduce(lambda other, e: F.when(kind == e[0], e[1]).otherwise(other), ENDINGS[script].items(), F.lit(""))
         body = [F.get(syllables, _nibble(digest, i)) for i in range(5)]
-        return F.initcap(F.concat(*body, ending))
+        # a syllable more with each attempt, so that there are always enough names
+        more = F.transform(F.sequence(F.lit(0), attempt), lambda i: F.when(i > 0, F.get(syllables, _nibble(digest, i + 4))))
+        return F.initcap(F.concat(*body, F.array_join(more, ""), ending))
 
     octets = [(_nibble(digest, 2 * i) * 16 + _nibble(digest, 2 * i + 1)) % 254 + 1 for i in range(4)]
     email = F.concat(_reshaped(F.substring_index(value, "@", 1), digest, letters), F.lit("@"),

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epiflow.llm.html_extraction import extract_main_text, main_text
-from epiflow.llm.language_id import identify_languages
+from epiflow.llm.language_id import REMEMBERED_RUNS, RUNS_AT_ONCE, RunVectors, identify_languages, letter_runs, text_vectors
 from epiflow.llm.mixing import TEMPERATURES, keep_sampled, rake, sample_mixture, tempered_targets
 from epiflow.llm.quality import classify_quality, drop_low_quality
 from epiflow.llm.surrogates import replace_personal_data, resolve_clashes, surrogate
@@ -36,6 +37,17 @@ def test_languages_on_held_out_texts(written, odd_documents):
     assert identify_languages(odd_documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_long_text_in_a_script_with_many_letters():
+    # made-up text: random letters, so that nearly all runs differ
+    text = "".join(map(chr, np.random.default_rng(2).integers(0x4E00, 0x9FA5, 30_000)))
+    vectors = RunVectors()
+    whole, = text_vectors([text], vectors)
+    assert len(vectors.vectors) <= REMEMBERED_RUNS + RUNS_AT_ONCE
+    runs = letter_runs(text)
+    first = [RunVectors()(runs[at:at + 500]).sum(axis=0) for at in range(0, len(runs), 500)]
+    assert np.allclose(whole[0], np.sum(first, axis=0) / len(runs), atol=1e-4)
+
+
 def test_quality_on_held_out_labels(written, odd_documents):
     labels = written.where("doc_id % 3 > 0").select("doc_id", "quality")
     got = classify_quality(written, labels).join(written.select("doc_id", F.col("quality").alias("truth")), "doc_id")
@@ -154,6 +166,12 @@ def test_clashing_surrogates_are_made_anew(spark):
     assert len(set(final.values())) == 3 and not set(final.values()) & set(final)
 
 
+def test_names_grow_with_each_attempt(spark):
+    made = [surrogate(F.lit("family"), F.lit("Weber"), "k", F.lit(attempt)) for attempt in range(4)]
+    names = spark.range(1).select(*(name.alias(f"n{i}") for i, name in enumerate(made))).first()
+    assert [len(name) for name in names] == [13, 15, 17, 19]
+
+
 def test_main_text_follows_the_host(spark):
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav><a href='/'>Home</a></nav>"
             "<div class='ad'>Buy</div><div class='text-{n}'><h1>Title &amp; more</h1><p>First <b>bo</b>ld<br>line.<p>Second\n  one.</div>"
@@ -185,3 +203,17 @@ def test_only_hidden_elements_are_hidden(attributes, shown):
     "<article>{}</article><div id='comments'><p>" + "A long comment. " * 9 + "</p></div>"])
 def test_furniture_words_do_not_hide_the_article(page):
     assert main_text(page.format("<p>Some text that runs on.</p>"), None) == "Some text that runs on."
+
+
+def test_a_teaser_under_the_path_of_the_host_is_not_the_article():
+    article = "A long article that runs on. " * 20
+    page = "<body><div class='lead'><p>Read more.</p></div><div class='wide'><p>" + article + "</p></div></body>"
+    assert article.strip() in main_text(page, "/body/div.lead")
+    usual = "<body><div class='lead'><p>" + article + "</p></div><div class='wide'><p>Also read this.</p></div></body>"
+    assert main_text(usual, "/body/div.lead") == article.strip()
+
+
+@pytest.mark.parametrize("name", ["masthead", "pagination", "cookiebar", "disqus_thread"])
+def test_more_names_of_furniture(name):
+    assert main_text(f"<body><div id='{name}'>Other words.</div><article><p>Some text that runs on.</p></article></body>",
+                     "/body") == "Some text that runs on."

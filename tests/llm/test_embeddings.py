@@ -37,11 +37,14 @@ def test_links_match_brute_force(vectors):
     got = {r.vec_id: r for r in link_near_duplicates(frame, "vec_id", "embedding").collect()}
     assert len(got) == len(rows) + len(odd)
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in odd)
-    counts = np.array([got[i].n_links for i in rows])
-    assert (counts <= linked.sum(axis=1)).all()
-    assert counts.sum() >= 0.98 * linked.sum()
-    want = groups_of(rows, zip(*np.nonzero(linked)))
-    assert np.mean([got[i].component_id == want[i] for i in rows]) >= 0.98
+    assert [got[i].n_links for i in rows] == linked.sum(axis=1).tolist()
+    assert {i: got[i].component_id for i in rows} == groups_of(rows, zip(*np.nonzero(linked)))
+
+
+def test_tiny_vectors_are_linked_by_direction(spark):
+    rows = [(0, [1e-200, 2e-200]), (1, [2e-200, 4e-200]), (2, [1.0, 2.0]), (3, [2.0, -1.0]), (4, [5e-324, 0.0])]
+    got = link_near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (0, 4)}
 
 
 @pytest.mark.parametrize("block", [400, 8192])

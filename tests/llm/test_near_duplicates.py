@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from epiflow.llm.common import with_maybe
 from epiflow.llm.components import connected_components
 from epiflow.llm.minhash_dedup import drop_near_duplicates, group_near_duplicates
 from tests.llm.conftest import prose
@@ -68,3 +69,11 @@ def test_documents_without_an_id_stay(spark):
     got = group_near_duplicates(rows).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True)] * 3 + [(1, 1, True), (2, 1, False)]
     assert sorted(r.doc_id or 0 for r in drop_near_duplicates(rows).collect()) == [0, 0, 0, 1]
+
+
+def test_only_keys_that_do_not_occur_are_ruled_out(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id").union(spark.createDataFrame([(None,)], "doc_id long"))
+    wanted = rows.where("doc_id % 37 = 0 or doc_id is null")
+    got = {(r.doc_id, r.maybe) for r in with_maybe(rows, "doc_id", wanted).collect()}
+    assert len(got) == 20_001 and (None, False) in got
+    assert all((i, True) in got for i in range(0, 20_000, 37)) and sum(maybe for _, maybe in got) < 600

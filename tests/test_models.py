@@ -9,8 +9,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from epiflow.ml.features import TIME_FEATURES, risk_features, risk_pipeline, risk_stages, risk_training_rows
+from epiflow.ml import training
 from epiflow.ml.registry import ModelRegistry
-from epiflow.ml.training import backtest_risk_model, retrain_and_promote, train_anomaly_forest, tune_forest_tree_counts, tune_risk_model
+from epiflow.ml.training import at_quantiles, backtest_risk_model, retrain_and_promote, train_anomaly_forest, tune_forest_tree_counts, tune_risk_model
+from epiflow.operators.partitioning import counted
 
 
 def _history(spark, n=3000):
@@ -164,3 +166,28 @@ def test_backtest_knows_the_past_only(spark):
     assert all(r.auc > 0.8 and r.accuracy > 0.8 for r in got)
     assert backtest_risk_model(history.where("event_time < '2024-07-01'")).collect() == got[:1]
     assert backtest_risk_model(history.where("event_time < '2024-04-01'")).count() == 0
+
+
+def _input_sizes(monkeypatch):
+    """Collects how many rows the fits get."""
+    sizes = []
+
+    def watched(*args, **options):
+        found = counted(*args, **options)
+        sizes.append(found.count())
+        return found
+    monkeypatch.setattr(training, "counted", watched)
+    return sizes
+
+
+def test_light_forest_learns_from_counted_times(spark, monkeypatch):
+    history = _history(spark, 3000)
+    times = at_quantiles(history, 16)
+    late = times.alias("t").join(history.alias("h"), "event_id").where("t.event_time > h.event_time and event_id > 0")
+    assert times.count() == 3000 and times.select("event_time").distinct().count() == 16 and late.count() == 0
+    monkeypatch.setattr(training, "LIGHT_TIMES", 4)
+    sizes = _input_sizes(monkeypatch)
+    got = training.tune_light_forest(history).collect()
+    assert len(got) == 4 and [r.test_auc > 0.8 for r in got if r.is_best] == [True]
+    # 36 combinations of categories, of which 4 have both labels, at 4 times in 2 folds
+    assert len(sizes) == 1 and sizes[0] <= 40 * 4 * 2

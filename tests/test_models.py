@@ -191,3 +191,10 @@ def test_light_forest_learns_from_counted_times(spark, monkeypatch):
     assert len(got) == 4 and [r.test_auc > 0.8 for r in got if r.is_best] == [True]
     # 36 combinations of categories, of which 4 have both labels, at 4 times in 2 folds
     assert len(sizes) == 1 and sizes[0] <= 40 * 4 * 2
+
+
+def test_tree_counts_are_tuned_on_counted_events(spark, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_DRAWS", 4)
+    sizes = _input_sizes(monkeypatch)
+    got = tune_forest_tree_counts(_history(spark), trees=(3,), depths=(3,), bins=(16,), folds=2).collect()
+    assert len(got) == 1 and got[0].test_auc > 0.8 and sizes[0] <= 40 * 2 * 4

@@ -198,3 +198,11 @@ def test_tree_counts_are_tuned_on_counted_events(spark, monkeypatch):
     sizes = _input_sizes(monkeypatch)
     got = tune_forest_tree_counts(_history(spark), trees=(3,), depths=(3,), bins=(16,), folds=2).collect()
     assert len(got) == 1 and got[0].test_auc > 0.8 and sizes[0] <= 40 * 2 * 4
+
+
+def test_anomaly_forest_learns_from_counted_events(spark, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_DRAWS", 4)
+    sizes = _input_sizes(monkeypatch)
+    _, metrics = train_anomaly_forest(_history(spark))
+    found = metrics.first()
+    assert found.n_train + found.n_test == 3000 and found.auc > 0.8 and sizes[0] <= 40 * 4

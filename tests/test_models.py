@@ -206,3 +206,9 @@ def test_anomaly_forest_learns_from_counted_events(spark, monkeypatch):
     _, metrics = train_anomaly_forest(_history(spark))
     found = metrics.first()
     assert found.n_train + found.n_test == 3000 and found.auc > 0.8 and sizes[0] <= 40 * 4
+
+
+def test_clusters_come_from_counted_events(spark, monkeypatch):
+    sizes = _input_sizes(monkeypatch)
+    got = training.cluster_events(_history(spark)).collect()
+    assert len(got) == 2 and sum(r.n_events for r in got) == 3000 and sizes == [36]

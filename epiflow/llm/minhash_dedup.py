@@ -17,6 +17,7 @@ leaves few texts, and those on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -141,12 +142,24 @@ def _both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _in_blocks(members: DataFrame) -> GroupedData:
-    """Bucket members in pairs of blocks; those of a bucket's largest component meet the others only."""
+def looked_up(members: DataFrame, *described: DataFrame) -> DataFrame:
+    """One row for each text among the bucket members: its ``places``, and its columns of the ``described`` tables.
+
+    Those have one row for each ``doc_id``, so a text is looked up once,
+    however many buckets it is in.
+    """
+    places = F.collect_list(F.struct(*[c for c in members.columns if c != "doc_id"])).alias("places")
+    return reduce(lambda texts, more: texts.join(more, "doc_id"), described, members.groupBy("doc_id").agg(places))
+
+
+def _in_blocks(members: DataFrame, *described: DataFrame) -> GroupedData:
+    """Described bucket members in pairs of blocks; those of a bucket's largest component meet the others only."""
     keys = ["bucket", "left", "right"]
     # a fixed number of tasks: the rows are few, but comparing them takes long
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return block_pairs(members, "bucket", "doc_id", BLOCK_TEXTS, visits=F.col("in_largest")).repartition(tasks, *keys).groupBy(*keys)
+    rows = looked_up(members, *described).select("*", F.inline("places")).drop("places")
+    return (block_pairs(rows, "bucket", "doc_id", BLOCK_TEXTS, visits=F.col("in_largest"), counted=members)
+            .repartition(tasks, *keys).groupBy(*keys))
 
 
 def _shingle_sets(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -194,11 +207,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     open_members = stored(placed.join(mixed, "bucket").select("bucket", "band", "doc_id", "component_id",
                                                               (F.col("component_id") == F.col("largest")).alias("in_largest")), "open_buckets")
     signatures = texts.select("doc_id", "signature")
-    suspects = stored(_in_blocks(open_members.join(signatures, "doc_id")).applyInPandas(
+    suspects = stored(_in_blocks(open_members, signatures).applyInPandas(
         _suspects, "bucket long, doc_id long").distinct(), "suspects")
-    described = (open_members.join(suspects, ["bucket", "doc_id"]).join(signatures, "doc_id")
-                 .join(_shingle_sets(documents, suspects), "doc_id"))
-    more = stored(_in_blocks(described).applyInPandas(_across, "a long, b long"), "near_duplicate_links")
+    suspected = open_members.join(suspects, ["bucket", "doc_id"])
+    more = stored(_in_blocks(suspected, signatures, _shingle_sets(documents, suspects)).applyInPandas(
+        _across, "a long, b long"), "near_duplicate_links")
     parts = stored(connected_components(links.union(more)), "components")
 
     firsts = (texts.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")

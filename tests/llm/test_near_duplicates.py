@@ -5,7 +5,7 @@ import random
 
 from epiflow.llm.common import with_maybe
 from epiflow.llm.components import connected_components
-from epiflow.llm.minhash_dedup import drop_near_duplicates, group_near_duplicates
+from epiflow.llm.minhash_dedup import drop_near_duplicates, group_near_duplicates, looked_up
 from tests.llm.conftest import prose
 
 
@@ -54,6 +54,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_a_text_in_many_buckets_is_looked_up_once(spark):
+    members = spark.range(300).selectExpr("id % 30 as bucket", "id % 20 as doc_id", "id % 2 = 0 as in_largest")
+    texts = spark.range(25).selectExpr("id as doc_id", "id * 10 as size")
+    got = looked_up(members, texts).collect()
+    assert {r.doc_id: r["size"] for r in got} == {i: 10 * i for i in range(20)} and len(got) == 20
+    places = sorted((p.bucket, r.doc_id, p.in_largest) for r in got for p in r.places)
+    assert places == sorted(map(tuple, members.collect()))
+
+
 def test_odd_documents_stay_apart(spark, odd_documents):
     got = group_near_duplicates(odd_documents).collect()
     assert len(got) == 9 and all(r.component_id == r.doc_id and r.kept for r in got)

@@ -59,6 +59,11 @@ def test_risk_vector_has_a_slot_per_value_and_time_feature(spark):
     assert sizes == {3 + 4 + 3 + len(TIME_FEATURES)}
 
 
+def test_boosted_trees_save_their_errors_every_few_trees():
+    # errors that drop out of memory are computed again from the last saved ones
+    assert risk_pipeline().getStages()[-1].getCheckpointInterval() <= 2
+
+
 def test_risk_features_follow_the_calendar(spark):
     draw = random.Random(8)
     times = [dt.datetime(2023, 1, 1) + dt.timedelta(seconds=draw.randrange(3 * 365 * 86_400)) for _ in range(200)]

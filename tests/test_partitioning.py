@@ -31,3 +31,8 @@ def test_partitions_grow_in_number_and_not_in_size(spark, monkeypatch):
     for n in (20_000, 40_000):
         sizes = _sizes(spread(spark.range(n), 2))
         assert len(sizes) == n // 1000 and sum(sizes) == n and max(sizes) <= 1100
+
+
+def test_no_partition_of_a_large_input_holds_more_than_a_hundred_thousand_rows(spark):
+    sizes = _sizes(spread(spark.range(300_000), 1))
+    assert sum(sizes) == 300_000 and max(sizes) <= 101_000

@@ -43,6 +43,8 @@ def test_counted_events_teach_the_same_as_all_events(spark):
 def test_network_jobs_learn_from_counted_events(spark, monkeypatch):
     sizes = _input_sizes(monkeypatch)
     history = _history(spark).withColumn("event_time", F.to_timestamp(F.lit("2024-05-01 10:00:00")))
+    found = training.train_risk_mlp(history).first()
+    assert found.n_train + found.n_test == 3000 and found.auc > 0.8
     assert len(training.train_neural_best_f1(history, candidates=(5, 60)).collect()) == 2
     # 36 combinations of categories, of which 4 have both labels
-    assert len(sizes) == 1 and max(sizes) <= 40
+    assert len(sizes) == 2 and max(sizes) <= 40
